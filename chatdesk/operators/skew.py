@@ -1,0 +1,52 @@
+"""Detection of hot keys, so that one huge group never lands on one task."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class SkewPolicy:
+    """When a key counts as hot and how hot groups are split.
+
+    A key with at least `min_rows` rows is hot.  At most `max_keys` of the
+    largest such keys are split; the list that reaches the driver is bounded
+    by that number.  A hot group is cut into time slices of `slice_seconds`,
+    each its own task, and the slices are stitched together exactly.
+    """
+
+    min_rows: int = 2_000_000
+    max_keys: int = 1000
+    slice_seconds: int = 3600
+
+
+DEFAULT_SKEW = SkewPolicy()
+
+
+def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_SKEW) -> list:
+    """Values of `key` holding at least `policy.min_rows` rows (NULL included).
+
+    One partial-aggregate pass over the key column; at most `max_keys`
+    values, the largest first, come back to the driver.
+    """
+    rows = (
+        df.groupBy(key)
+        .count()
+        .where(F.col("count") >= policy.min_rows)
+        .orderBy(F.desc("count"))
+        .limit(policy.max_keys)
+        .collect()
+    )
+    return [r[key] for r in rows]
+
+
+def is_hot(key: Column, hot_values: list) -> Column:
+    """True where `key` is one of `hot_values` (a NULL entry matches NULL keys)."""
+    values = [v for v in hot_values if v is not None]
+    cond = key.isin(values) if values else F.lit(False)
+    if len(values) < len(hot_values):
+        cond = cond | key.isNull()
+    return cond
