@@ -56,8 +56,14 @@ def order_side(orders: DataFrame, start: str, end: str, cfg: C.JobConfig = C.DEF
     The order's `status`, `user_id` and `ps_segment` are renamed so they do
     not clash with the chat's, and `_matched` marks a joined row.
     """
-    rows = prepared_orders(scan_orders_lookback(orders, start, end, cfg.lookback_days), cfg.orders)
+    return order_columns(scan_orders_lookback(orders, start, end, cfg.lookback_days), cfg)
+
+
+def order_columns(order_rows: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB, *keep: str) -> DataFrame:
+    """Prepared order rows in the shape `order_side` returns, plus `keep`."""
+    rows = prepared_orders(order_rows, cfg.orders)
     return rows.select(
+        *keep,
         "tab_id",
         F.col("status").alias("order_status"),
         F.col("user_id").alias("order_user_id"),

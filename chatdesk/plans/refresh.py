@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from chatdesk import config as C
 from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy
+from chatdesk.plans.backfill import backfill_rows
 from chatdesk.plans.mart import mart_rows
 from chatdesk.plans.quality import validate
 from chatdesk.sources.mart_store import clear_days, scan_mart, write_days
@@ -113,19 +114,47 @@ def backfill(
     progress_path: str,
     cfg: C.JobConfig = C.DEFAULT_JOB,
     *,
-    computed_at: datetime | None = None,
+    chunk_days: int = 14,
     skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> list[str]:
-    """Run the scheduled refresh for every end day from `first` to `last`, in
-    order, recording each finished day.  A restart resumes after the last
-    finished day.  Returns the days run by this call."""
+    """Bring the table at `path` to the state of the scheduled refresh run for
+    every end day from `first` to `last`, in order.
+
+    End days are taken in chunks of `chunk_days`; each chunk is one plan
+    (`backfill.backfill_rows`) whose result equals the chunk's daily runs in
+    order.  After a chunk is stored its end days are appended to the
+    progress table, so a restart resumes after the last finished day.
+    Returns the end days run by this call.
+    """
     done = finished_days(spark, progress_path)
     resume_after = max(done) if done else None
-    ran = []
+    todo = [d for d in day_range(first, last) if resume_after is None or d > resume_after]
+    checkpoint_root(spark)
+    for i in range(0, len(todo), chunk_days):
+        chunk = todo[i : i + chunk_days]
+        rows = backfill_rows(
+            inputs.chats, inputs.orders, inputs.tab_meta, inputs.bot_events, chunk[0], chunk[-1], cfg, skew=skew
+        ).checkpoint(eager=True)
+        filled = {r["dt"] for r in rows.select("dt").distinct().collect()}
+        if filled:
+            write_days(rows, path)
+        days = day_range(shift_day(chunk[0], -1), chunk[-1])
+        clear_days(spark, path, [d for d in days if d not in filled])
+        spark.createDataFrame([(d,) for d in chunk], _PROGRESS).coalesce(1).write.mode("append").parquet(progress_path)
+    return todo
+
+
+def backfill_one_by_one(
+    spark: SparkSession,
+    inputs: Inputs,
+    path: str,
+    first: str,
+    last: str,
+    cfg: C.JobConfig = C.DEFAULT_JOB,
+    *,
+    skew: SkewPolicy | None = DEFAULT_SKEW,
+) -> None:
+    """The literal schedule: one refresh per end day.  Slow; kept as the
+    definition `backfill` must agree with."""
     for end in day_range(first, last):
-        if resume_after is not None and end <= resume_after:
-            continue
-        refresh_window(spark, inputs, path, end, cfg.num_days, cfg, computed_at=computed_at, skew=skew)
-        spark.createDataFrame([(end,)], _PROGRESS).coalesce(1).write.mode("append").parquet(progress_path)
-        ran.append(end)
-    return ran
+        refresh_window(spark, inputs, path, end, cfg.num_days, cfg, skew=skew)
