@@ -1,0 +1,46 @@
+"""Keyed state tables for `foreachBatch` sinks, safe to replay.
+
+Each micro-batch writes a complete new version of a state table under
+`<root>/v=<epoch>` and then records the epoch in `<root>/_commits`.  A batch
+always starts from the newest version committed before its own epoch, so a
+batch replayed after a stop recomputes exactly the same version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = T.StructType([T.StructField("epoch", T.LongType(), False)])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _epochs(self) -> list[int]:
+        try:
+            rows = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits").collect()
+        except Exception as err:  # no commit yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        return sorted({r["epoch"] for r in rows})
+
+    def read(self, before_epoch: int | None = None) -> DataFrame:
+        """The newest committed version older than `before_epoch` (all if None)."""
+        epochs = [e for e in self._epochs() if before_epoch is None or e < before_epoch]
+        if not epochs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={epochs[-1]:020d}")
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).write.mode("overwrite").parquet(
+            f"{self.root}/v={epoch:020d}"
+        )
+        self.spark.createDataFrame([(epoch,)], _COMMITS).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_commits"
+        )
