@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chatdesk.jobs.common import inputs, window
 from chatdesk.operators import AsOf, asof_join, count_copies
+from chatdesk.operators.skew import DEFAULT_SKEW
 from chatdesk.plans import mart as M
 from chatdesk.plans.chats import dedup_chats as distinct_chats
 from chatdesk.plans.intents import filter_intents as keep_intents
@@ -113,12 +114,15 @@ def _chats_with_lookups(spark, data_dir, start, end, want_tags: bool, want_node:
     t = inputs(spark, data_dir)
     start, end = window(start, end, t.chats)
     chats = M.chats_in_window(t.chats, start, end)
+    tags = M.tag_entries(t.tab_meta)
+    events = scan_days(t.bot_events, start, end)
+    hot_users, hot_tabs = M.hot_keys(chats, t.tab_meta, events, DEFAULT_SKEW)
     lookups = []
     if want_tags:
-        lookups.append(AsOf(M.tag_entries(t.tab_meta), "added_on", "label", "resolved_at", "tags"))
+        lookups.append(AsOf(tags, "added_on", "label", "resolved_at", "tags"))
     if want_node:
-        lookups.append(AsOf(M.intent_steps(t.bot_events, start, end), "created_at", "node", "assigned_at", "node"))
-    return asof_join(chats, "tab_id", lookups).distinct()
+        lookups.append(AsOf(M.intent_steps(t.bot_events, start, end, hot_users=hot_users), "created_at", "node", "assigned_at", "node"))
+    return asof_join(chats, "tab_id", lookups, hot=hot_tabs).distinct()
 
 
 def chats_with_tags(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> DataFrame:

@@ -46,9 +46,11 @@ def asof_join(
     *,
     skew: SkewPolicy | None = DEFAULT_SKEW,
     keep_null_keys: bool = True,
+    hot: list | None = None,
 ) -> DataFrame:
     """`left` with one column per lookup; one output row per left row.
 
+    `hot` lists keys known to be hot (found from the inputs if None).
     Left rows with a NULL key skip the shuffle and get NULL lookups.  With
     `keep_null_keys=False` they are left out instead, and the result keeps
     the hash partitioning on `key` for a later join or aggregate.
@@ -88,7 +90,7 @@ def asof_join(
         both = both.unionByName(p, allowMissingColumns=True)
 
     specs = [Carry([f"_t{i}", "_side", f"_v{i}"], f"_v{i}", f"_c{i}") for i in range(len(lookups))]
-    carried = carry_last(both, key, specs, skew=skew)
+    carried = carry_last(both, key, specs, skew=skew, hot=hot)
     result = carried.where(F.col("_side") == 1).select(
         *left_cols,
         *[

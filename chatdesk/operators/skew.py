@@ -43,6 +43,39 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_SKEW) ->
     return [r[key] for r in rows]
 
 
+def find_hot_key_sets(
+    sources: dict[str, list[tuple[DataFrame, str, Column | None]]], policy: SkewPolicy = DEFAULT_SKEW
+) -> dict[str, list]:
+    """Hot keys of several key spaces in one job.
+
+    `sources` maps a key space to (frame, key column, weight) triples whose
+    rows share groups; a weight of None counts each row once.  A key's total
+    weight bounds the size of any group formed from those rows.  Keys must
+    be integers.  At most `max_keys` keys in all come back to the driver.
+    """
+    parts = None
+    for space, triples in sources.items():
+        for df, col, weight in triples:
+            one = df.select(
+                F.lit(space).alias("_space"),
+                F.col(col).cast("long").alias("_key"),
+                (weight if weight is not None else F.lit(1)).cast("long").alias("_w"),
+            )
+            parts = one if parts is None else parts.unionByName(one)
+    top = (
+        parts.groupBy("_space", "_key")
+        .agg(F.sum("_w").alias("_n"))
+        .where(F.col("_n") >= policy.min_rows)
+        .orderBy(F.desc("_n"))
+        .limit(policy.max_keys)
+        .collect()
+    )
+    found: dict[str, list] = {space: [] for space in sources}
+    for row in top:
+        found[row["_space"]].append(row["_key"])
+    return found
+
+
 def is_hot(key: Column, hot_values: list) -> Column:
     """True where `key` is one of `hot_values` (a NULL entry matches NULL keys)."""
     values = [v for v in hot_values if v is not None]

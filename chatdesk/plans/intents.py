@@ -16,11 +16,11 @@ from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy
 STEP_ORDER = ("created_at", "node", "tab_id", "user_selected_option")
 
 
-def previous_node(events: DataFrame, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+def previous_node(events: DataFrame, skew: SkewPolicy | None = DEFAULT_SKEW, hot: list | None = None) -> DataFrame:
     """Add `prev_node`: the node of the same user's step just before, across
     orders and without a time limit.  NULL users form one group, as does the
     logged-out user 0; such large groups are split by time, not serialised."""
-    return previous_value(events, "user_id", STEP_ORDER, "node", "prev_node", skew=skew)
+    return previous_value(events, "user_id", STEP_ORDER, "node", "prev_node", skew=skew, hot=hot)
 
 
 def is_handoff(node="node", prev="prev_node", option="user_selected_option"):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chatdesk import config as C
 from chatdesk.operators import AsOf, asof_join
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy
+from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_key_sets
 from chatdesk.plans.chats import dedup_chats, filter_chats
 from chatdesk.plans.intents import filter_intents, previous_node
 from chatdesk.plans.orders import classify_chat_orders, order_stage, prepared_orders, sla_breach
@@ -74,12 +74,39 @@ def order_columns(order_rows: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB, *keep
     )
 
 
-def intent_steps(bot_events: DataFrame, start: str, end: str, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+def intent_steps(
+    bot_events: DataFrame, start: str, end: str, skew: SkewPolicy | None = DEFAULT_SKEW, hot_users: list | None = None
+) -> DataFrame:
     """Kept bot intents of the window: `(tab_id, node, created_at)`."""
-    steps = previous_node(scan_days(bot_events, start, end), skew)
+    steps = previous_node(scan_days(bot_events, start, end), skew, hot_users)
     return filter_intents(steps).select("tab_id", "node", "created_at")
 
 
+def hot_keys(
+    chats: DataFrame, tab_meta: DataFrame, events: DataFrame, skew: SkewPolicy | None
+) -> tuple[list, list]:
+    """Hot users of the bot steps and hot orders of the lookups, in one job.
+
+    Orders are counted over the raw chat and bot-event rows plus the size of
+    each tag map, a bound on the size of every lookup group, so nothing
+    downstream is computed twice.
+    """
+    if skew is None:
+        return [], []
+    found = find_hot_key_sets(
+        {
+            "user": [(events, "user_id", None)],
+            "tab": [
+                (chats, "tab_id", None),
+                (tab_meta, "tab_id", F.coalesce(F.size("tag_map"), F.lit(0))),
+                (events, "tab_id", None),
+            ],
+        },
+        skew,
+    )
+    return found["user"], [k for k in found["tab"] if k is not None]
+
+
 def tag_entries(tab_meta: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
     return explode_tags(scan_tags(tab_meta)).select("tab_id", "added_on", "label")
 
@@ -123,6 +150,8 @@ def mart_rows(
 ) -> DataFrame:
     """Mart rows of [start, end] in declared columns, not sorted."""
     kept = chats_in_window(chats, start, end, cfg)
+    tags = tag_entries(tab_meta, cfg)
+    hot_users, hot_tabs = hot_keys(kept, tab_meta, scan_days(bot_events, start, end), skew)
     keyed = kept.where(F.col("tab_id").isNotNull())
     unkeyed = dedup_chats(kept.where(F.col("tab_id").isNull())).select(
         *CHAT_COLUMNS, F.lit(None).cast("string").alias("tags"), F.lit(None).cast("string").alias("node")
@@ -131,11 +160,12 @@ def mart_rows(
         keyed,
         "tab_id",
         [
-            AsOf(tag_entries(tab_meta, cfg), "added_on", "label", "resolved_at", "tags"),
-            AsOf(intent_steps(bot_events, start, end, skew), "created_at", "node", "assigned_at", "node"),
+            AsOf(tags, "added_on", "label", "resolved_at", "tags"),
+            AsOf(intent_steps(bot_events, start, end, skew, hot_users), "created_at", "node", "assigned_at", "node"),
         ],
         skew=skew,
         keep_null_keys=False,
+        hot=hot_tabs,
     ).distinct()
     joined = looked_up.join(order_side(orders, start, end, cfg), "tab_id", "left")
     rows = classify_chat_orders(joined.unionByName(unkeyed, allowMissingColumns=True), cfg.values)
