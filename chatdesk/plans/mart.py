@@ -50,13 +50,19 @@ def chats_in_window(chats: DataFrame, start: str, end: str, cfg: C.JobConfig = C
     return filter_chats(scan_days(chats, start, end), cfg.chats).select(*CHAT_COLUMNS)
 
 
-def order_side(orders: DataFrame, start: str, end: str, cfg: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
+def order_side(
+    orders: DataFrame, start: str, end: str, cfg: C.JobConfig = C.DEFAULT_JOB, keys: DataFrame | None = None
+) -> DataFrame:
     """Order rows of the window and lookback, ready to join to chats.
 
     The order's `status`, `user_id` and `ps_segment` are renamed so they do
-    not clash with the chat's, and `_matched` marks a joined row.
+    not clash with the chat's, and `_matched` marks a joined row.  With
+    `keys` (distinct `tab_id`s), only those orders are kept before any work.
     """
-    return order_columns(scan_orders_lookback(orders, start, end, cfg.lookback_days), cfg)
+    rows = scan_orders_lookback(orders, start, end, cfg.lookback_days)
+    if keys is not None:
+        rows = rows.join(keys, "tab_id", "left_semi")
+    return order_columns(rows, cfg)
 
 
 def order_columns(order_rows: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB, *keep: str) -> DataFrame:
@@ -153,6 +159,10 @@ def mart_rows(
     tags = tag_entries(tab_meta, cfg)
     hot_users, hot_tabs = hot_keys(kept, tab_meta, scan_days(bot_events, start, end), skew)
     keyed = kept.where(F.col("tab_id").isNotNull())
+    # Only orders chatted about in the window matter; the tag snapshot and the
+    # order lookback span far more orders than a short window's chats.
+    chat_keys = keyed.select("tab_id").distinct()
+    tags = tags.join(chat_keys, "tab_id", "left_semi")
     unkeyed = dedup_chats(kept.where(F.col("tab_id").isNull())).select(
         *CHAT_COLUMNS, F.lit(None).cast("string").alias("tags"), F.lit(None).cast("string").alias("node")
     )
@@ -167,7 +177,7 @@ def mart_rows(
         keep_null_keys=False,
         hot=hot_tabs,
     ).distinct()
-    joined = looked_up.join(order_side(orders, start, end, cfg), "tab_id", "left")
+    joined = looked_up.join(order_side(orders, start, end, cfg, chat_keys), "tab_id", "left")
     rows = classify_chat_orders(joined.unionByName(unkeyed, allowMissingColumns=True), cfg.values)
     return conform(with_stage_and_breach(rows, cfg), computed_at)
 
