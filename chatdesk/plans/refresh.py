@@ -114,7 +114,7 @@ def backfill(
     progress_path: str,
     cfg: C.JobConfig = C.DEFAULT_JOB,
     *,
-    chunk_days: int = 14,
+    chunk_days: int = 31,
     skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> list[str]:
     """Bring the table at `path` to the state of the scheduled refresh run for
