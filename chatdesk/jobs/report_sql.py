@@ -184,3 +184,8 @@ numbered AS (
 SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS n_steps,
        bool_or(node IN ('CHAT_WITH_US', 'CHAT_WITH_US  :-I have another issue')) AS reached_agent
 FROM numbered GROUP BY user_id, session_no"""
+
+BREACH_COUNTS_BY_PARTNER_DAILY = with_mart("""
+SELECT logistics_partner_id, CAST(created_at AS DATE) AS day, breach, count(*) AS n_rows,
+       count(DISTINCT tab_id) AS n_orders, avg(breach_seconds) AS avg_seconds
+FROM (SELECT DISTINCT * FROM orders_banded) WHERE logistics_partner_id > 0 GROUP BY ALL""")

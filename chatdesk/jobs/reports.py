@@ -355,3 +355,14 @@ def merge_orders_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     state = upsert_latest(None, inputs(spark, data_dir).orders)
     return state.latest
+
+
+def breach_counts_by_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order rows per delivery partner, order day and missed SLA,
+    to see which fleets drive acceptance, rider and delivery delays."""
+    rows = _distinct_prepared_orders(spark, data_dir).where(F.col("logistics_partner_id") > 0)
+    return rows.groupBy("logistics_partner_id", F.to_date("created_at").alias("day"), "breach").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("tab_id").alias("n_orders"),
+        F.avg("breach_seconds").alias("avg_seconds"),
+    )
