@@ -23,8 +23,7 @@ from chatdesk import config as C
 from chatdesk.operators import AsOf, asof_join
 from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_keys
 from chatdesk.plans.intents import filter_intents, previous_node
-from chatdesk.plans.mart import chats_in_window, conform, hot_keys, order_columns, tag_entries, with_stage_and_breach
-from chatdesk.plans.orders import classify_chat_orders
+from chatdesk.plans.mart import chats_in_window, hot_keys, mart_projection, order_columns, tag_entries
 from chatdesk.sources.tables import day_range, scan_days, shift_day
 
 
@@ -98,4 +97,4 @@ def backfill_rows(
     )
     joined = keyed.join(side, in_lookback, "left").drop("_otab", "_odt")
     rows = joined.unionByName(looked_up.where(F.col("tab_id").isNull()), allowMissingColumns=True).drop("_w")
-    return conform(with_stage_and_breach(classify_chat_orders(rows, cfg.values), cfg))
+    return mart_projection(rows, cfg)

@@ -25,7 +25,16 @@ from chatdesk.operators import AsOf, asof_join
 from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_key_sets
 from chatdesk.plans.chats import dedup_chats, filter_chats
 from chatdesk.plans.intents import filter_intents, previous_node
-from chatdesk.plans.orders import classify_chat_orders, order_stage, prepared_orders, sla_breach
+from chatdesk.functions import duration_band
+from chatdesk.plans.orders import (
+    breach_label,
+    breach_seconds,
+    classification_columns,
+    classify_chat_orders,
+    order_stage,
+    prepared_orders,
+    sla_breach,
+)
 from chatdesk.plans.tags import explode_tags
 from chatdesk.schemas import CHAT_HISTORY, MART
 from chatdesk.sources.tables import scan_days, scan_orders_lookback, scan_tags
@@ -142,6 +151,29 @@ def conform(df: DataFrame, computed_at: datetime | None = None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART.fields])
 
 
+def mart_projection(
+    joined: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB, computed_at: datetime | None = None
+) -> DataFrame:
+    """Derived columns and the declared 56-column shape, in three projections.
+
+    Classification, stage and breach come first, breach seconds next (they
+    read the breach), then the typed output with the delay band.
+    """
+    derived = classification_columns(cfg.values)
+    derived["order_stage"] = order_stage(F.col("assigned_at"), cfg.orders)
+    derived["breach"] = breach_label(cfg.orders)
+    first = joined.select("*", *[col.alias(name) for name, col in derived.items()])
+    second = first.select("*", breach_seconds(cfg.orders).alias("breach_seconds"))
+    stamp = F.lit(computed_at).cast("timestamp_ntz") if computed_at else F.localtimestamp()
+    final = {
+        "row_computed_at": stamp,
+        "breach_time": duration_band(F.col("breach_seconds"), cfg.delays.step_s, cfg.delays.bands),
+    }
+    return second.select(
+        *[final.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in MART.fields]
+    )
+
+
 def mart_rows(
     chats: DataFrame,
     orders: DataFrame,
@@ -178,8 +210,7 @@ def mart_rows(
         hot=hot_tabs,
     ).distinct()
     joined = looked_up.join(order_side(orders, start, end, cfg, chat_keys), "tab_id", "left")
-    rows = classify_chat_orders(joined.unionByName(unkeyed, allowMissingColumns=True), cfg.values)
-    return conform(with_stage_and_breach(rows, cfg), computed_at)
+    return mart_projection(joined.unionByName(unkeyed, allowMissingColumns=True), cfg, computed_at)
 
 
 def build_mart(
