@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatdesk import config as C
 from chatdesk.functions import csat_score, normalized
-from chatdesk.jobs.common import chat_count, inputs, ratio, seconds_from, share, window
+from chatdesk.jobs.common import chat_count, inputs, ratio, seconds_from, share
 from chatdesk.jobs.mart_jobs import mart_rows
 from chatdesk.jobs.steps import asof_tag, chat_order_pairs, chats_with_tags, kept_chats, previous_node, staged_pairs
 from chatdesk.operators import sessionize

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from chatdesk.jobs.mart_sql import INTENT_NODE_LIST, MART_INPUTS_CTES, with_mart
+from chatdesk.jobs.mart_sql import INTENT_NODE_LIST, with_mart
 
 # Bot-event jobs take the window of days the bot events hold.
 BOT_STEPS_CTES = f"""

@@ -33,7 +33,6 @@ from chatdesk.plans.orders import (
     classify_chat_orders,
     order_stage,
     prepared_orders,
-    sla_breach,
 )
 from chatdesk.plans.tags import explode_tags
 from chatdesk.schemas import CHAT_HISTORY, MART
@@ -138,11 +137,6 @@ def attach_orders(chats: DataFrame, orders: DataFrame, cfg: C.JobConfig = C.DEFA
     return classify_chat_orders(joined, cfg.values)
 
 
-def with_stage_and_breach(df: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
-    staged = df.withColumn("order_stage", order_stage(F.col("assigned_at"), cfg.orders))
-    return sla_breach(staged, cfg.orders, cfg.delays)
-
-
 def conform(df: DataFrame, computed_at: datetime | None = None) -> DataFrame:
     """The 56 declared columns, by name, in declared order and types."""
     stamp = F.lit(computed_at).cast("timestamp_ntz") if computed_at else F.localtimestamp()

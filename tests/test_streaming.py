@@ -5,7 +5,6 @@ import glob
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from chatdesk.jobs import reports
