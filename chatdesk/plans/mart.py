@@ -36,10 +36,14 @@ from chatdesk.plans.orders import (
 )
 from chatdesk.plans.tags import explode_tags
 from chatdesk.schemas import CHAT_HISTORY, MART
-from chatdesk.sources.tables import scan_days, scan_orders_lookback, scan_tags
+from chatdesk.sources.tables import day_range, scan_days, scan_orders_lookback, scan_tags
 
 CHAT_COLUMNS = CHAT_HISTORY.fieldNames()
 
+# Windows up to this many days cut the tags and order lookback to the
+# window's chatted orders before the lookups and the join.
+PRUNE_WINDOW_DAYS = 31
+
 # Order attributes that pass into the mart unchanged.
 ORDER_PASSTHROUGH = (
     "reject_message_name", "city_name", "country_name", "res_name", "res_id", "platform",
@@ -185,10 +189,13 @@ def mart_rows(
     tags = tag_entries(tab_meta, cfg)
     hot_users, hot_tabs = hot_keys(kept, tab_meta, scan_days(bot_events, start, end), skew)
     keyed = kept.where(F.col("tab_id").isNotNull())
-    # Only orders chatted about in the window matter; the tag snapshot and the
-    # order lookback span far more orders than a short window's chats.
-    chat_keys = keyed.select("tab_id").distinct()
-    tags = tags.join(chat_keys, "tab_id", "left_semi")
+    # Only orders chatted about in the window matter.  For a short window the
+    # tag snapshot and the order lookback span far more orders than its chats,
+    # so both are cut to the chatted orders first; a long window keeps them.
+    chat_keys = None
+    if len(day_range(start, end)) <= PRUNE_WINDOW_DAYS:
+        chat_keys = keyed.select("tab_id").distinct()
+        tags = tags.join(chat_keys, "tab_id", "left_semi")
     unkeyed = dedup_chats(kept.where(F.col("tab_id").isNull())).select(
         *CHAT_COLUMNS, F.lit(None).cast("string").alias("tags"), F.lit(None).cast("string").alias("node")
     )
