@@ -71,3 +71,23 @@ def test_latest_intent(spark, sf0001):
     got = _run_twice(spark, sf0001, "bot_events", S.stream_latest_intent)
     want = S.latest_intents(previous_node(read_table(spark, sf0001, "bot_events")))
     assert spark_bag(got) == spark_bag(want, got.columns)
+
+
+def test_incremental_mart(spark, sf0001):
+    from chatdesk.plans.mart import mart_rows
+
+    t_orders = read_table(spark, sf0001, "order_history")
+    t_tags = read_table(spark, sf0001, "tab_meta")
+    t_events = read_table(spark, sf0001, "bot_events")
+
+    def job(spark, src, out, **kw):
+        return S.stream_mart_incremental(spark, src, t_orders, t_tags, t_events, out, **kw)
+
+    got = _run_twice(spark, sf0001, "chat_history", job)
+    chats = read_table(spark, sf0001, "chat_history")
+    days = sorted(r["dt"] for r in chats.select("dt").distinct().collect())
+    # A rebuilt day depends on its batch's window only through the order
+    # lookback and the bot steps before the window; here that changes nothing.
+    want = mart_rows(chats, t_orders, t_tags, t_events, days[0], days[-1])
+    cols = [c for c in want.columns if c != "row_computed_at"]
+    assert spark_bag(got, cols) == spark_bag(want, cols)
