@@ -8,6 +8,7 @@ from chatdesk.functions.time import (
     add_seconds,
     day_start,
     later_of,
+    micros_since_epoch,
     seconds_between,
     whole_minutes,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "decode",
     "duration_band",
     "later_of",
+    "micros_since_epoch",
     "normalized",
     "seconds_between",
     "value_band",

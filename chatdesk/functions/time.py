@@ -37,3 +37,9 @@ def later_of(a: Column, b: Column) -> Column:
 def day_start(day_text: Column) -> Column:
     """Midnight of a `yyyyMMdd` day as TIMESTAMP_NTZ."""
     return F.to_timestamp_ntz(day_text, F.lit("yyyyMMdd"))
+
+
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, independent of
+    the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

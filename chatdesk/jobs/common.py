@@ -29,7 +29,7 @@ def window(start: str | None, end: str | None, *frames: DataFrame) -> tuple[str,
 
 def seconds_from(start: Column, end: Column) -> Column:
     """Elapsed seconds from `start` to `end`, with fractions, negative if earlier."""
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 1_000_000
+    return F.timestamp_diff("MICROSECOND", start, end) / 1_000_000
 
 
 def chat_count() -> Column:

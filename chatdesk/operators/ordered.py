@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatdesk.functions.time import micros_since_epoch
 from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_keys, is_hot
 
 # Slice number given to rows whose timestamp is NULL, so that they come last.
@@ -56,7 +57,7 @@ def _window_carry(df: DataFrame, keys: list[str], spec: Carry, out: str) -> Data
 
 def _sliced_carry(df: DataFrame, key: str, spec: Carry, slice_seconds: int) -> DataFrame:
     first, *rest = spec.order
-    micros = F.unix_micros(F.col(first).cast("timestamp"))
+    micros = micros_since_epoch(F.col(first))
     sliced = df.withColumn(
         "_slice",
         F.coalesce(F.floor(micros / (slice_seconds * 1_000_000)), F.lit(_LAST_SLICE)),
