@@ -24,3 +24,11 @@ def test_low_csat_scores_every_mart_row(spark, sf0001):
     rows = M.low_csat_model(spark, sf0001).collect()
     assert rows and all(0.0 <= r["p_low_csat"] <= 1.0 for r in rows)
     assert any(not r["rated"] for r in rows)
+
+
+def test_low_csat_is_calibrated_on_held_out_rows(spark, sf001):
+    # Ratings here do not follow the mart's features either; check calibration.
+    rows = M.low_csat_data(spark, sf001).where(F.col("low_csat").isNotNull()).cache()
+    scored = fit(rows, M.LOW_CSAT).score(rows.where(held_out(M.LOW_CSAT)))
+    got = scored.agg(F.avg("p_low_csat").alias("p"), F.avg("low_csat").alias("rate")).first()
+    assert abs(got["p"] - got["rate"]) < 0.05
