@@ -44,3 +44,97 @@ class VersionedTable:
         self.spark.createDataFrame([(epoch,)], _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
+
+
+_BUCKET_COMMITS = T.StructType(
+    [
+        T.StructField("epoch", T.LongType(), False),
+        T.StructField("bucket", T.IntegerType(), False),
+        T.StructField("filled", T.BooleanType(), False),
+    ]
+)
+
+
+class BucketedTable:
+    """A keyed state table whose rows are hashed into buckets.
+
+    A micro-batch rewrites only the buckets its keys fall in, as
+    `<root>/v=<epoch>/_bucket=<b>`, and records `(epoch, bucket)` in
+    `<root>/_commits`.  Reading as of an epoch takes each bucket's newest
+    committed version before it, so a replayed batch starts from the same
+    state, and a batch's cost follows the buckets it touches, not the whole
+    table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: str,
+        buckets: int = 256,
+        *,
+        key_is_bucket: bool = False,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self.key_is_bucket = key_is_bucket
+
+    def bucket_of(self, key) -> "F.Column":
+        """Bucket of a key; with `key_is_bucket` the key already is one."""
+        if self.key_is_bucket:
+            return key.cast("int")
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, batch: DataFrame, key: str | None = None) -> list[int]:
+        """Buckets the batch's keys fall in (at most `buckets` values)."""
+        rows = batch.select(self.bucket_of(F.col(key or self.key)).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in rows)
+
+    def _latest(self, before_epoch: int | None) -> dict[int, tuple[int, bool]]:
+        try:
+            rows = self.spark.read.schema(_BUCKET_COMMITS).parquet(f"{self.root}/_commits").collect()
+        except Exception as err:  # no commit yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return {}
+            raise
+        latest: dict[int, tuple[int, bool]] = {}
+        for r in rows:
+            if before_epoch is not None and r["epoch"] >= before_epoch:
+                continue
+            if r["bucket"] not in latest or r["epoch"] >= latest[r["bucket"]][0]:
+                latest[r["bucket"]] = (r["epoch"], r["filled"])
+        return latest
+
+    def read(self, before_epoch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the given buckets (all if None) as of before `before_epoch`."""
+        wanted = None if buckets is None else set(buckets)
+        paths = [
+            f"{self.root}/v={epoch:020d}/_bucket={b}"
+            for b, (epoch, filled) in sorted(self._latest(before_epoch).items())
+            if filled and (wanted is None or b in wanted)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, rows: DataFrame, epoch: int, buckets: list[int]) -> None:
+        """Store the complete new content of `buckets` (rows of other
+        buckets must not be given)."""
+        target = f"{self.root}/v={epoch:020d}"
+        (
+            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+            .withColumn("_bucket", self.bucket_of(F.col(self.key)))
+            .write.mode("overwrite")
+            .partitionBy("_bucket")
+            .parquet(target)
+        )
+        stored = self.spark.read.schema(T.StructType([T.StructField("_bucket", T.IntegerType())])).parquet(target)
+        filled = {r["_bucket"] for r in stored.distinct().collect()}
+        commits = [(epoch, b, b in filled) for b in sorted(set(buckets) | filled)]
+        self.spark.createDataFrame(commits, _BUCKET_COMMITS).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_commits"
+        )
