@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatdesk.jobs.common import inputs
 from chatdesk.jobs.mart_jobs import mart_rows
-from chatdesk.jobs.reports import _distinct_chats, restaurant_chats
+from chatdesk.jobs.reports import distinct_kept_chats, restaurant_chats
 from chatdesk.jobs.steps import staged_pairs
 from chatdesk.plans.orders import prepared_orders, sla_breach
 from chatdesk.schemas import CHAT_KEY
@@ -47,7 +47,7 @@ def _quantiles(df: DataFrame, key: str, value: str, names: dict[str, float]) ->
 
 def approx_aht_quantiles(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per day: approximate median, 90th and 99th percentile of handling time."""
-    rows = _distinct_chats(spark, data_dir, start, end).where(F.col("aht").isNotNull())
+    rows = distinct_kept_chats(spark, data_dir, start, end).where(F.col("aht").isNotNull())
     return _quantiles(rows, "dt", "aht", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 

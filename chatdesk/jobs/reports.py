@@ -21,7 +21,7 @@ def _count(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _distinct_chats(spark, data_dir, start, end) -> DataFrame:
+def distinct_kept_chats(spark, data_dir, start, end) -> DataFrame:
     return dedup_chats(kept_chats(spark, data_dir, start, end))
 
 
@@ -92,7 +92,7 @@ def value_bucket_contacts(spark: SparkSession, data_dir: str, start: str | None
 
 def repeat_contacts(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Orders with two or more distinct chats in the window."""
-    rows = _distinct_chats(spark, data_dir, start, end).where(F.col("tab_id").isNotNull())
+    rows = distinct_kept_chats(spark, data_dir, start, end).where(F.col("tab_id").isNotNull())
     return (
         rows.groupBy("tab_id")
         .agg(
@@ -107,7 +107,7 @@ def repeat_contacts(spark: SparkSession, data_dir: str, start: str | None = None
 
 def session_transfers(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Chat sessions with more than one assignment."""
-    rows = _distinct_chats(spark, data_dir, start, end)
+    rows = distinct_kept_chats(spark, data_dir, start, end)
     return (
         rows.groupBy("session_id")
         .agg(
@@ -142,7 +142,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, fl
 
 def first_response_daily(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Exact first-response-time median and 90th percentile per day."""
-    rows = _distinct_chats(spark, data_dir, start, end).where(F.col("frt").isNotNull())
+    rows = distinct_kept_chats(spark, data_dir, start, end).where(F.col("frt").isNotNull())
     q = exact_quantiles(rows, ["dt"], "frt", {"p50": 0.5, "p90": 0.9})
     top = rows.groupBy("dt").agg(F.max("frt").alias("max_frt"))
     return q.join(top, "dt").select("dt", F.col("n").cast("long"), "p50", "p90", "max_frt")
@@ -150,7 +150,7 @@ def first_response_daily(spark: SparkSession, data_dir: str, start: str | None =
 
 def rated_share_daily(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per day, rated chats and usable ratings."""
-    rows = _distinct_chats(spark, data_dir, start, end)
+    rows = distinct_kept_chats(spark, data_dir, start, end)
     score = csat_score(F.col("csat"))
     return rows.groupBy("dt").agg(
         F.count(F.lit(1)).alias("n_chats"),
@@ -261,7 +261,7 @@ def breach_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_daily_stats(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per agent and day: chats, handling time, ratings."""
-    rows = _distinct_chats(spark, data_dir, start, end).where(F.col("agent_id").isNotNull())
+    rows = distinct_kept_chats(spark, data_dir, start, end).where(F.col("agent_id").isNotNull())
     return rows.groupBy("dt", "agent_id").agg(
         F.count(F.lit(1)).alias("n_chats"),
         F.avg("aht").alias("avg_aht"),
@@ -272,7 +272,7 @@ def agent_daily_stats(spark: SparkSession, data_dir: str, start: str | None = No
 
 def team_lead_daily_stats(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per team lead and day: chats, active agents, handling and response time."""
-    rows = _distinct_chats(spark, data_dir, start, end).where(F.col("tl_email").isNotNull())
+    rows = distinct_kept_chats(spark, data_dir, start, end).where(F.col("tl_email").isNotNull())
     return rows.groupBy("dt", normalized(F.col("tl_email")).alias("tl_email")).agg(
         F.count(F.lit(1)).alias("n_chats"),
         F.count_distinct("agent_id").alias("n_agents"),
@@ -326,7 +326,7 @@ def restaurant_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_chat_load(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Chats landing per hour of each day and their wait for an agent."""
-    rows = _distinct_chats(spark, data_dir, start, end).where(F.col("landed_at").isNotNull())
+    rows = distinct_kept_chats(spark, data_dir, start, end).where(F.col("landed_at").isNotNull())
     return rows.groupBy("dt", F.hour("landed_at").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_landed"),
         F.count("assigned_at").alias("n_assigned"),

@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from chatdesk.jobs import estimates, mart_jobs, reports, steps
-from chatdesk.jobs.reports import _distinct_chats
+from chatdesk.jobs.reports import distinct_kept_chats
 from chatdesk.plans.current_state import upsert_latest
 from chatdesk.plans.orders import prepared_orders, sla_breach
 from chatdesk.sources.tables import read_table
@@ -48,7 +48,7 @@ def _rank_ok(values, got, q):
 
 
 def test_aht_quantiles_within_rank_bound(spark, sf001):
-    rows = _distinct_chats(spark, sf001, None, None).where(F.col("aht").isNotNull())
+    rows = distinct_kept_chats(spark, sf001, None, None).where(F.col("aht").isNotNull())
     per_day = {}
     for r in rows.select("dt", "aht").collect():
         per_day.setdefault(r["dt"], []).append(r["aht"])
