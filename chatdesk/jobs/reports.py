@@ -21,7 +21,8 @@ def _count(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def distinct_kept_chats(spark, data_dir, start, end) -> DataFrame:
+def distinct_kept_chats(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> DataFrame:
+    """Distinct kept chat rows of the window (all 26 columns)."""
     return dedup_chats(kept_chats(spark, data_dir, start, end))
 
 

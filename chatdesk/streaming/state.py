@@ -46,10 +46,11 @@ class VersionedTable:
         )
 
 
-_BUCKET_COMMITS = T.StructType(
+# Manifest of a bucketed table: for every bucket, the version holding it.
+_MANIFEST = T.StructType(
     [
-        T.StructField("epoch", T.LongType(), False),
         T.StructField("bucket", T.IntegerType(), False),
+        T.StructField("epoch", T.LongType(), False),
         T.StructField("filled", T.BooleanType(), False),
     ]
 )
@@ -59,11 +60,11 @@ class BucketedTable:
     """A keyed state table whose rows are hashed into buckets.
 
     A micro-batch rewrites only the buckets its keys fall in, as
-    `<root>/v=<epoch>/_bucket=<b>`, and records `(epoch, bucket)` in
-    `<root>/_commits`.  Reading as of an epoch takes each bucket's newest
-    committed version before it, so a replayed batch starts from the same
-    state, and a batch's cost follows the buckets it touches, not the whole
-    table.
+    `<root>/v=<epoch>/_bucket=<b>`, then writes a manifest (bucket -> newest
+    version, at most `buckets` rows) and records its epoch in
+    `<root>/_commits`.  Reading as of an epoch takes the newest committed
+    manifest before it, so a replayed batch starts from the same state, and
+    a batch's cost follows the buckets it touches, not the whole table.
     """
 
     def __init__(
@@ -96,18 +97,16 @@ class BucketedTable:
 
     def _latest(self, before_epoch: int | None) -> dict[int, tuple[int, bool]]:
         try:
-            rows = self.spark.read.schema(_BUCKET_COMMITS).parquet(f"{self.root}/_commits").collect()
+            epochs = [r["epoch"] for r in self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits").collect()]
         except Exception as err:  # no commit yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return {}
             raise
-        latest: dict[int, tuple[int, bool]] = {}
-        for r in rows:
-            if before_epoch is not None and r["epoch"] >= before_epoch:
-                continue
-            if r["bucket"] not in latest or r["epoch"] >= latest[r["bucket"]][0]:
-                latest[r["bucket"]] = (r["epoch"], r["filled"])
-        return latest
+        epochs = [e for e in epochs if before_epoch is None or e < before_epoch]
+        if not epochs:
+            return {}
+        rows = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_manifests/v={max(epochs):020d}").collect()
+        return {r["bucket"]: (r["epoch"], r["filled"]) for r in rows}
 
     def read(self, before_epoch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """Rows of the given buckets (all if None) as of before `before_epoch`."""
@@ -134,7 +133,13 @@ class BucketedTable:
         )
         stored = self.spark.read.schema(T.StructType([T.StructField("_bucket", T.IntegerType())])).parquet(target)
         filled = {r["_bucket"] for r in stored.distinct().collect()}
-        commits = [(epoch, b, b in filled) for b in sorted(set(buckets) | filled)]
-        self.spark.createDataFrame(commits, _BUCKET_COMMITS).coalesce(1).write.mode("append").parquet(
+        manifest = self._latest(epoch)
+        for b in set(buckets) | filled:
+            manifest[b] = (epoch, b in filled)
+        rows = [(b, e, f) for b, (e, f) in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/_manifests/v={epoch:020d}"
+        )
+        self.spark.createDataFrame([(epoch,)], _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
