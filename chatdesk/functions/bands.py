@@ -20,9 +20,9 @@ def value_band(amount: Column, width: int = 50, edges: Sequence[int] = (400, 600
     for lo, hi in zip(reversed(ordered[:-1]), reversed(ordered[1:])):
         expr = expr.when((amount >= lo) & (amount < hi), F.lit(f"{lo}-{hi}"))
     lo = F.floor(amount / width) * width
-    return expr.when(
-        amount.isNotNull(), F.concat(lo.cast("string"), F.lit("-"), (lo + width).cast("string"))
-    )
+    # Amounts too large (or negative infinity) for a whole-number band give NULL.
+    bandable = amount.isNotNull() & (amount > -1e15)
+    return expr.when(bandable, F.concat(lo.cast("string"), F.lit("-"), (lo + width).cast("string")))
 
 
 def duration_band(seconds: Column, step_s: int = 300, bands: int = 6) -> Column:

@@ -6,9 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Minute offsets beyond this size (about 19 years), or not finite, give NULL
+# instead of failing the job.
+MAX_MINUTES = 10_000_000
+
+
 def whole_minutes(minutes: Column) -> Column:
-    """Minutes rounded to a whole number, halves away from zero (2.5 -> 3)."""
-    return F.round(minutes, 0).cast("long")
+    """Minutes rounded to a whole number, halves away from zero (2.5 -> 3);
+    NULL for NaN, infinities and offsets beyond `MAX_MINUTES`."""
+    sane = ~F.isnan(minutes) & (F.abs(minutes) <= MAX_MINUTES)
+    return F.when(sane, F.round(minutes, 0).cast("long"))
 
 
 def add_minutes(ts: Column, minutes: Column) -> Column:

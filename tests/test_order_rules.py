@@ -126,3 +126,15 @@ def test_value_band(spark, amount, label):
 def test_duration_band(spark, seconds, label):
     df = spark.createDataFrame([(seconds,)], "s long")
     assert df.select(duration_band(F.col("s")).alias("b")).first()["b"] == label
+
+
+def test_unusable_estimates_give_null_not_an_error(spark):
+    rows = prepared_orders(order_df(spark, kpt=float("nan"), ddt=1e12, edt=float("inf"))).first()
+    assert rows["est_kitchen_prep_time"] is None and rows["est_pickup_time"] is None
+    assert rows["est_ddt"] is None and rows["est_del_time"] is None
+
+
+@pytest.mark.parametrize("amount,label", [(float("inf"), "1000+"), (float("-inf"), None), (-1e20, None)])
+def test_value_band_extremes(spark, amount, label):
+    df = spark.createDataFrame([(amount,)], "x double")
+    assert df.select(value_band(F.col("x")).alias("b")).first()["b"] == label
