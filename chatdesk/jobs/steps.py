@@ -116,7 +116,7 @@ def _chats_with_lookups(spark, data_dir, start, end, want_tags: bool, want_node:
     chats = M.chats_in_window(t.chats, start, end)
     tags = M.tag_entries(t.tab_meta)
     events = scan_days(t.bot_events, start, end)
-    hot_users, hot_tabs = M.hot_keys(chats, t.tab_meta, events, DEFAULT_SKEW)
+    hot_users, hot_tabs = M.hot_keys(chats, events, DEFAULT_SKEW)
     lookups = []
     if want_tags:
         lookups.append(AsOf(tags, "added_on", "label", "resolved_at", "tags"))

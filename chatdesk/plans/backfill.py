@@ -66,7 +66,7 @@ def backfill_rows(
     # Hot keys, found once from the raw rows: users per window, and orders
     # (an order hot in the chunk is taken as hot in each of its windows).
     hot_users = find_hot_keys(per_window_user, "user_id", skew) if skew is not None else []
-    _, hot_tabs = hot_keys(kept, tab_meta, copies, skew)
+    _, hot_tabs = hot_keys(kept, copies, skew)
     hot_tab_windows = [f"{t}|{w}" for t in hot_tabs for w in day_range(lo, last_start)]
 
     steps = filter_intents(previous_node(per_window_user, skew, hot_users))

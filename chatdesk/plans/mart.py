@@ -100,26 +100,18 @@ def intent_steps(
     return filter_intents(steps).select("tab_id", "node", "created_at")
 
 
-def hot_keys(
-    chats: DataFrame, tab_meta: DataFrame, events: DataFrame, skew: SkewPolicy | None
-) -> tuple[list, list]:
+def hot_keys(chats: DataFrame, events: DataFrame, skew: SkewPolicy | None) -> tuple[list, list]:
     """Hot users of the bot steps and hot orders of the lookups, in one job.
 
-    Orders are counted over the raw chat and bot-event rows plus the size of
-    each tag map, a bound on the size of every lookup group, so nothing
-    downstream is computed twice.
+    Orders are counted over the raw chat and bot-event rows, a bound on the
+    size of every lookup group apart from its tag entries; the tag snapshot
+    holds one small map per order, so it cannot make an order hot and is not
+    scanned for this.
     """
     if skew is None:
         return [], []
     found = find_hot_key_sets(
-        {
-            "user": [(events, "user_id", None)],
-            "tab": [
-                (chats, "tab_id", None),
-                (tab_meta, "tab_id", F.coalesce(F.size("tag_map"), F.lit(0))),
-                (events, "tab_id", None),
-            ],
-        },
+        {"user": [(events, "user_id", None)], "tab": [(chats, "tab_id", None), (events, "tab_id", None)]},
         skew,
     )
     return found["user"], [k for k in found["tab"] if k is not None]
@@ -187,7 +179,7 @@ def mart_rows(
     """Mart rows of [start, end] in declared columns, not sorted."""
     kept = chats_in_window(chats, start, end, cfg)
     tags = tag_entries(tab_meta, cfg)
-    hot_users, hot_tabs = hot_keys(kept, tab_meta, scan_days(bot_events, start, end), skew)
+    hot_users, hot_tabs = hot_keys(kept, scan_days(bot_events, start, end), skew)
     keyed = kept.where(F.col("tab_id").isNotNull())
     # Only orders chatted about in the window matter.  For a short window the
     # tag snapshot and the order lookback span far more orders than its chats,
