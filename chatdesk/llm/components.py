@@ -1,0 +1,34 @@
+"""Connected components of an edge list, as Spark jobs over narrow tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Smallest id (`root`) of the component of every id that has an edge; `edges` has `a` and `b`.
+
+    Each round points neighbours to the smallest id they can see, first across
+    and then up, which halves the depth of every tree; it ends when no edge moves.
+    """
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    mark = None
+    own = Window.partitionBy("a")
+    while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == mark:
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).unionAll(
+                edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct()
+            )
+        mark = state
+        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        across = (
+            both.withColumn("m", F.least("a", F.min("b").over(own)))
+            .where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        )
+        up = across.withColumn("m", F.min("b").over(own))
+        edges = (
+            up.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+            .select("e.a", "e.b").where("a != b").distinct().checkpoint()
+        )
