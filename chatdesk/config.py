@@ -163,7 +163,7 @@ class JobConfig:
 
     num_days: int = 2
     lookback_days: int = 60
-    destination: str = "chat_order_history"
+    destination: str = "support_chat_mart"
     chats: ChatFilter = field(default_factory=ChatFilter)
     orders: OrderRules = field(default_factory=OrderRules)
     values: ValueBands = field(default_factory=ValueBands)

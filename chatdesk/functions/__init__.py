@@ -10,7 +10,6 @@ from chatdesk.functions.time import (
     later_of,
     micros_since_epoch,
     seconds_between,
-    whole_minutes,
 )
 
 __all__ = [
@@ -25,5 +24,4 @@ __all__ = [
     "normalized",
     "seconds_between",
     "value_band",
-    "whole_minutes",
 ]

@@ -20,8 +20,8 @@ def value_band(amount: Column, width: int = 50, edges: Sequence[int] = (400, 600
     for lo, hi in zip(reversed(ordered[:-1]), reversed(ordered[1:])):
         expr = expr.when((amount >= lo) & (amount < hi), F.lit(f"{lo}-{hi}"))
     lo = F.floor(amount / width) * width
-    # Amounts too large (or negative infinity) for a whole-number band give NULL.
-    bandable = amount.isNotNull() & (amount > -1e15)
+    # Below this, band edges don't fit a whole number of 64 bits.
+    bandable = amount.isNotNull() & (amount > -9.2e18)
     return expr.when(bandable, F.concat(lo.cast("string"), F.lit("-"), (lo + width).cast("string")))
 
 

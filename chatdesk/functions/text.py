@@ -14,4 +14,4 @@ def normalized(text: Column) -> Column:
 def csat_score(csat: Column) -> Column:
     """The rating 1-5 as an int when the trimmed text is exactly one such digit."""
     trimmed = F.trim(csat)
-    return F.when(trimmed.rlike("^[1-5]$"), trimmed.cast("int"))
+    return F.when(trimmed.isin("1", "2", "3", "4", "5"), trimmed.cast("int"))

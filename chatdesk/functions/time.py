@@ -6,21 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Minute offsets beyond this size (about 19 years), or not finite, give NULL
-# instead of failing the job.
-MAX_MINUTES = 10_000_000
-
-
-def whole_minutes(minutes: Column) -> Column:
-    """Minutes rounded to a whole number, halves away from zero (2.5 -> 3);
-    NULL for NaN, infinities and offsets beyond `MAX_MINUTES`."""
-    sane = ~F.isnan(minutes) & (F.abs(minutes) <= MAX_MINUTES)
-    return F.when(sane, F.round(minutes, 0).cast("long"))
+# A timestamp counts microseconds in 64 bits; this many minutes fit.
+REPRESENTABLE_MINUTES = 2**63 // 60_000_000 - 1
 
 
 def add_minutes(ts: Column, minutes: Column) -> Column:
-    """`ts` plus `minutes` rounded to whole minutes; NULL if either is NULL."""
-    return F.timestamp_add("MINUTE", whole_minutes(minutes), ts)
+    """`ts` plus `minutes` rounded to whole minutes, halves away from zero (2.5 -> 3).
+
+    NULL if either is NULL, or if no timestamp can hold the result.
+    """
+    total = minutes + micros_since_epoch(ts) / 60_000_000
+    fits = ~F.isnan(minutes) & (F.abs(minutes) < REPRESENTABLE_MINUTES) & (F.abs(total) < REPRESENTABLE_MINUTES)
+    return F.timestamp_add("MINUTE", F.when(fits, F.round(minutes, 0).cast("long")), ts)
 
 
 def add_seconds(ts: Column, seconds: int | Column) -> Column:
@@ -30,7 +27,17 @@ def add_seconds(ts: Column, seconds: int | Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`, truncated toward zero."""
-    return F.timestamp_diff("SECOND", start, end)
+    return F.call_function("div", micros_between(start, end), F.lit(1_000_000))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from `start` to `end`, both without a time zone.
+
+    The columns are subtracted, since `timestamp_diff` would read them in the
+    session's time zone and see an hour that a clock change skipped.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(20, 6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def later_of(a: Column, b: Column) -> Column:
@@ -49,4 +56,4 @@ def day_start(day_text: Column) -> Column:
 def micros_since_epoch(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, independent of
     the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

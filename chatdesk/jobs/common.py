@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatdesk.functions.time import micros_between
 from chatdesk.plans.refresh import Inputs
 from chatdesk.schemas import CHAT_KEY
 from chatdesk.sources.tables import read_table, span_of_days
@@ -29,7 +30,7 @@ def window(start: str | None, end: str | None, *frames: DataFrame) -> tuple[str,
 
 def seconds_from(start: Column, end: Column) -> Column:
     """Elapsed seconds from `start` to `end`, with fractions, negative if earlier."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1_000_000
+    return micros_between(start, end) / 1_000_000
 
 
 def chat_count() -> Column:

@@ -98,14 +98,17 @@ def daily_job(spark: SparkSession, data_dir: str, end: str | None = None) -> Dat
     return R.daily_job(spark, t, path, last, C.DEFAULT_JOB)
 
 
-def backfill_days(spark: SparkSession, data_dir: str, first: str | None = None, last: str | None = None) -> DataFrame:
-    """Backfill a new table by daily runs over [first, last] (default: every
-    chat day after the first, so the first run's window starts on it)."""
+def backfill_days(
+    spark: SparkSession, data_dir: str, first: str | None = None, last: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Backfill a table by daily runs over [first, last] (default: every chat
+    day after the first, so the first run's window starts on it).  Given the
+    `path` of a table that an earlier call began, only missing runs are made."""
     t = inputs(spark, data_dir)
     lo, hi = window(None, None, t.chats)
     first = first or shift_day(lo, 1)
     last = last or hi
-    path = fresh_folder(spark, C.DEFAULT_JOB.destination)
+    path = path or fresh_folder(spark, C.DEFAULT_JOB.destination)
     R.backfill(spark, t, path, first, last, f"{path}_progress")
     return read_mart(spark, path).select(
         "dt", "user_id", "session_id", "assigned_at", "tab_id", "tags", "node", "order_stage", "breach"

@@ -22,13 +22,6 @@ SELECT CAST(first_created AS DATE) AS day, count(*) AS n_orders,
        count(*) FILTER (WHERE d) AS n_delivered, count(*) FILTER (WHERE x) AS n_rejected
 FROM per_order WHERE first_created IS NOT NULL GROUP BY 1""")
 
-PARTNER_DELAY_STATS = with_mart(f"""
-SELECT logistics_partner_id, count(DISTINCT tab_id) AS n_orders,
-       avg({_SECONDS.format(a='est_pickup', b='arrived2')}) AS avg_arrival_s,
-       avg({_SECONDS.format(a='est_pickup', b='picked2')}) AS avg_pickup_s,
-       avg(CASE WHEN breach = 'fe_arrival_breach' THEN 1.0 ELSE 0.0 END) AS arrival_breach_share
-FROM (SELECT DISTINCT * FROM orders_banded) WHERE logistics_partner_id > 0 GROUP BY logistics_partner_id""")
-
 KITCHEN_DELAY_BY_RESTAURANT = with_mart(f"""
 SELECT res_id, count(*) AS n_rows,
        avg({_SECONDS.format(a='est_pickup', b='picked2')}) AS avg_delay_s,
@@ -88,9 +81,6 @@ r AS (SELECT tab_id, dt, status, created_at,
       FROM v)
 SELECT tab_id, dt, status, created_at, versions FROM r WHERE rn = 1"""
 
-STAGE_BREACH_MATRIX = with_mart("""
-SELECT order_stage, breach, count(*) AS n_rows, count(DISTINCT tab_id) AS n_orders FROM mart GROUP BY ALL""")
-
 INTENT_COUNTS_DAILY = with_bot_steps("""
 SELECT dt, node, count(*) AS n_events, count(DISTINCT tab_id) AS n_orders FROM bot_intents GROUP BY ALL""")
 
@@ -123,17 +113,6 @@ FROM per_order p LEFT JOIN per_chat c ON c.city_name = p.city_name AND c.day = p
 KARMA_MIX_DAILY = with_mart(f"""
 SELECT dt, karma_score, count(*) AS n_rows, {_CHATS} AS n_chats FROM mart GROUP BY ALL""")
 
-STAGE_COUNTS_DAILY = with_mart(f"""
-SELECT dt, order_stage, count(*) AS n_rows, {_CHATS} AS n_chats FROM mart GROUP BY ALL""")
-
-BREACH_COUNTS_BY_CITY = with_mart("""
-SELECT city_name, breach, count(*) AS n_rows, count(DISTINCT tab_id) AS n_orders FROM mart GROUP BY ALL""")
-
-BREACH_TIME_DISTRIBUTION = with_mart("""
-SELECT breach, breach_band AS breach_time, count(*) AS n_rows, count(DISTINCT tab_id) AS n_orders,
-       avg(breach_seconds) AS avg_seconds
-FROM (SELECT DISTINCT * FROM orders_banded) WHERE breach IS NOT NULL GROUP BY ALL""")
-
 AGENT_DAILY_STATS = with_mart("""
 SELECT dt, agent_id, count(*) AS n_chats, avg(aht) AS avg_aht, count(rated_at) AS n_rated,
        avg(CASE WHEN trim(csat) IN ('1', '2', '3', '4', '5') THEN CAST(trim(csat) AS INTEGER) END) AS avg_csat
@@ -144,12 +123,6 @@ SELECT dt, lower(trim(tl_email)) AS tl_email, count(*) AS n_chats, count(DISTINC
        avg(aht) AS avg_aht, avg(frt) AS avg_frt
 FROM kept WHERE tl_email IS NOT NULL GROUP BY ALL""")
 
-CSAT_BY_STAGE = with_mart("""
-SELECT order_stage, count(*) AS n_rated, avg(s) AS avg_csat,
-       avg(CASE WHEN s <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
-FROM (SELECT order_stage, CAST(trim(csat) AS INTEGER) AS s FROM mart WHERE trim(csat) IN ('1', '2', '3', '4', '5'))
-GROUP BY order_stage""")
-
 TAG_COUNTS_DAILY = with_mart("SELECT dt, tags, count(*) AS n_chats FROM looked_up GROUP BY ALL")
 
 INTENT_TAG_MATRIX = with_mart(f"""
@@ -184,8 +157,3 @@ numbered AS (
 SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS n_steps,
        bool_or(node IN ('CHAT_WITH_US', 'CHAT_WITH_US  :-I have another issue')) AS reached_agent
 FROM numbered GROUP BY user_id, session_no"""
-
-BREACH_COUNTS_BY_PARTNER_DAILY = with_mart("""
-SELECT logistics_partner_id, CAST(created_at AS DATE) AS day, breach, count(*) AS n_rows,
-       count(DISTINCT tab_id) AS n_orders, avg(breach_seconds) AS avg_seconds
-FROM (SELECT DISTINCT * FROM orders_banded) WHERE logistics_partner_id > 0 GROUP BY ALL""")

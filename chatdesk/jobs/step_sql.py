@@ -51,7 +51,6 @@ SELECT tab_id, dt, created_at, linked_at, rejected_at, rider AS rider_at, arrive
 FROM orders_banded""")
 PICKUP_DEADLINE = with_mart("SELECT tab_id, dt, est_pickup AS est_pickup_time FROM orders_banded")
 ORDER_VALUE_BUCKET = with_mart("SELECT tab_id, dt, user_paid_amount, value_band AS order_value_bucket FROM orders_banded")
-SLA_BREACH = with_mart("SELECT tab_id, dt, breach, breach_seconds, breach_band AS breach_time FROM orders_banded")
 EXPLODE_TAGS = with_mart("SELECT tab_id, code, added_on, label FROM tag_rows")
 LATEST_TAG_PER_ORDER = with_mart("""
 SELECT tab_id, added_on AS latest_added_on, label FROM (
@@ -66,7 +65,3 @@ FILTER_INTENTS = with_bot_steps("SELECT tab_id, node, created_at FROM bot_intent
 ENRICH_ORDERS = with_mart("""
 SELECT session_id, assigned_at, tab_id, dt, order_status, karma_score, ps_segment, driver_partner,
        fe_assigned_flag, order_acceptance_flag FROM mart""")
-ORDER_STAGE = with_mart("SELECT session_id, assigned_at, tab_id, dt, order_stage FROM mart")
-CONFORM_SCHEMA = with_mart(
-    "SELECT user_id, session_id, fe_assigned_flag, user_paid_amount, breach_time, dt FROM mart"
-)

@@ -5,16 +5,13 @@ from chatdesk.operators.dedup import count_copies
 from chatdesk.operators.latest import latest_by
 from chatdesk.operators.ordered import Carry, carry_last, previous_value
 from chatdesk.operators.sessions import sessionize
-from chatdesk.operators.skew import SkewPolicy, find_hot_keys
 
 __all__ = [
     "AsOf",
     "Carry",
-    "SkewPolicy",
     "asof_join",
     "carry_last",
     "count_copies",
-    "find_hot_keys",
     "latest_by",
     "previous_value",
     "sessionize",

@@ -21,8 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatdesk.operators.ordered import Carry, carry_last
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy
+from chatdesk.operators.ordered import SLICE_SECONDS, Carry, carry_last
 
 
 @dataclass(frozen=True)
@@ -43,14 +42,11 @@ def asof_join(
     left: DataFrame,
     key: str,
     lookups: Sequence[AsOf],
-    *,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
     keep_null_keys: bool = True,
-    hot: list | None = None,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """`left` with one column per lookup; one output row per left row.
 
-    `hot` lists keys known to be hot (found from the inputs if None).
     Left rows with a NULL key skip the shuffle and get NULL lookups.  With
     `keep_null_keys=False` they are left out instead, and the result keeps
     the hash partitioning on `key` for a later join or aggregate.
@@ -89,8 +85,10 @@ def asof_join(
     for p in parts[1:]:
         both = both.unionByName(p, allowMissingColumns=True)
 
-    specs = [Carry([f"_t{i}", "_side", f"_v{i}"], f"_v{i}", f"_c{i}") for i in range(len(lookups))]
-    carried = carry_last(both, key, specs, skew=skew, hot=hot)
+    # Entries of one lookup have no time in the others and are spread over idle slices there.
+    clocks = [f"_t{i}" for i in range(len(lookups))]
+    specs = [Carry([f"_t{i}", "_side", f"_v{i}"], f"_v{i}", f"_c{i}", idle=clocks) for i in range(len(lookups))]
+    carried = carry_last(both, key, specs, slice_seconds)
     result = carried.where(F.col("_side") == 1).select(
         *left_cols,
         *[

@@ -1,12 +1,12 @@
-"""Carrying values forward along an order within groups, robust to skew.
+"""Carrying values forward along an order within groups of any size.
 
 `carry_last` gives each row the last non-NULL value of a column at or before
 it (or strictly before it) in a per-group order.  It is the common core of
-"previous row" (`lag`) and of the as-of join.  Ordinary groups run as one
-window partitioned by the group key.  Hot groups (see `skew.py`) are cut into
-time slices: each slice runs its own window, a small per-slice summary holds
-the last value of every slice, and the first rows of a slice take the value
-carried out of the slices before it.  The result is the same either way.
+"previous row" (`lag`) and of the as-of join.  Every group is cut into time
+slices: each slice runs its own window, a small summary holds the last value of
+every slice, and the first rows of a slice take the value carried out of the
+slices before it.  So a key with a large share of all rows, such as the
+logged-out user or NULL, is spread over many tasks by the same plan as any other.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatdesk.functions.time import micros_since_epoch
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_keys, is_hot
 
-# Slice number given to rows whose timestamp is NULL, so that they come last.
+SLICE_SECONDS = 3600
+
+# First slice of rows without a timestamp, which come last.
 _LAST_SLICE = 2**62
+_IDLE_SLICES = 1024
 
 
 @dataclass(frozen=True)
@@ -31,13 +33,16 @@ class Carry:
     `order` names the columns of the per-group order, all ascending.  The
     first is a timestamp with NULLs sorted last (it also slices hot groups);
     the rest sort NULLs first.  The last non-NULL `value` is carried into
-    `out`; `inclusive` says whether the row's own value counts.
+    `out`; `inclusive` says whether the row's own value counts.  `idle` names
+    columns that spread the rows without a timestamp, if those neither have a
+    value nor need one.
     """
 
     order: Sequence[str]
     value: str
     out: str
     inclusive: bool = True
+    idle: Sequence[str] = ()
 
 
 def _order_columns(order: Sequence[str]) -> list[Column]:
@@ -58,9 +63,10 @@ def _window_carry(df: DataFrame, keys: list[str], spec: Carry, out: str) -> Data
 def _sliced_carry(df: DataFrame, key: str, spec: Carry, slice_seconds: int) -> DataFrame:
     first, *rest = spec.order
     micros = micros_since_epoch(F.col(first))
+    spread = F.pmod(F.xxhash64(*spec.idle), F.lit(_IDLE_SLICES)) if spec.idle else F.lit(0)
     sliced = df.withColumn(
         "_slice",
-        F.coalesce(F.floor(micros / (slice_seconds * 1_000_000)), F.lit(_LAST_SLICE)),
+        F.coalesce(F.floor(micros / (slice_seconds * 1_000_000)), F.lit(_LAST_SLICE) + spread),
     )
     inner = _window_carry(sliced, [key, "_slice"], spec, "_within")
     # Struct whose max is the last row of a slice in the window's order.
@@ -93,53 +99,22 @@ def _sliced_carry(df: DataFrame, key: str, spec: Carry, slice_seconds: int) -> D
     )
 
 
-def carry_last(
-    df: DataFrame,
-    key: str,
-    specs: Sequence[Carry],
-    *,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
-    hot: list | None = None,
-) -> DataFrame:
-    """Apply every `Carry` in `specs` within groups of `key`.
-
-    Hot keys are found with one pass unless given in `hot`; pass `skew=None`
-    to skip the check when the key is known to be spread evenly.
-    """
-    if hot is None:
-        hot = find_hot_keys(df, key, skew) if skew is not None else []
-    if not hot:
-        out = df
-        for spec in specs:
-            out = _window_carry(out, [key], spec, spec.out)
-        return out
-    hot_cond = is_hot(F.col(key), hot)
-    cool = df.where(~hot_cond)
-    warm = df.where(hot_cond)
+def carry_last(df: DataFrame, key: str, specs: Sequence[Carry], slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Apply every `Carry` in `specs` within groups of `key`; NULL keys form one group."""
     for spec in specs:
-        cool = _window_carry(cool, [key], spec, spec.out)
-        warm = _sliced_carry(warm, key, spec, (skew or DEFAULT_SKEW).slice_seconds)
-    return cool.unionByName(warm)
+        df = _sliced_carry(df, key, spec, slice_seconds)
+    return df
 
 
 def previous_value(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    out: str,
-    *,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
-    hot: list | None = None,
+    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
     """`out` = `value` of the row just before this one in `order` within `key`.
 
-    Like `lag`, but hot keys are split into time slices, so one key holding
-    a large share of the rows does not become one straggler task.  The value
-    is carried in a struct so that a NULL value still counts as a row.
+    Like `lag`, but a key holding a large share of the rows does not become one
+    straggler task.  The value is carried in a struct so that a NULL value
+    still counts as a row.
     """
     boxed = df.withColumn("_box", F.struct(F.col(value).alias("v")))
-    res = carry_last(
-        boxed, key, [Carry(order, "_box", "_prev", inclusive=False)], skew=skew, hot=hot
-    )
-    return res.withColumn(out, F.col("_prev.v")).drop("_box", "_prev")
+    carried = carry_last(boxed, key, [Carry(order, "_box", "_prev", inclusive=False)], slice_seconds)
+    return carried.withColumn(out, F.col("_prev.v")).drop("_box", "_prev")

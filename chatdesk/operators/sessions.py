@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatdesk.operators.ordered import Carry, carry_last, previous_value
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_keys
+from chatdesk.functions.time import micros_between
+from chatdesk.operators.ordered import SLICE_SECONDS, Carry, carry_last, previous_value
 
 
 def sessionize(
@@ -14,28 +14,26 @@ def sessionize(
     key: str,
     ts: str,
     gap_seconds: int,
-    *,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Add `session_start`: a new session starts when more than `gap_seconds`
     pass since the key's previous event.  Rows need a non-NULL `ts`.
 
-    Built from `previous_value` and `carry_last`, so a key with a large share
-    of the events is split into time slices instead of one task.
+    Built from `previous_value` and `carry_last`, which split every key into
+    time slices, so a key with a large share of the events is many tasks.
     """
-    hot = find_hot_keys(df, key, skew) if skew is not None else []
-    with_prev = previous_value(df, key, [ts], ts, "_prev_ts", skew=skew, hot=hot)
+    with_prev = previous_value(df, key, [ts], ts, "_prev_ts", slice_seconds)
     starts = with_prev.withColumn(
         "_start",
         F.when(
             F.col("_prev_ts").isNull()
-            | (F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col(ts)) > gap_seconds * 1_000_000),
+            | (micros_between(F.col("_prev_ts"), F.col(ts)) > gap_seconds * 1_000_000),
             F.col(ts),
         ),
     )
     # Among rows at the same time, the one opening a session sorts first.
     starts = starts.withColumn("_not_start", F.col("_start").isNull())
     carried = carry_last(
-        starts, key, [Carry([ts, "_not_start"], "_start", "session_start")], skew=skew, hot=hot
+        starts, key, [Carry([ts, "_not_start"], "_start", "session_start")], slice_seconds
     )
     return carried.drop("_prev_ts", "_start", "_not_start")

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from chatdesk import config as C
 from chatdesk.operators import AsOf, asof_join
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_keys
 from chatdesk.plans.intents import filter_intents, previous_node
-from chatdesk.plans.mart import chats_in_window, hot_keys, mart_projection, order_columns, tag_entries
+from chatdesk.plans.mart import chats_in_window, mart_projection, order_columns, tag_entries
 from chatdesk.sources.tables import day_range, scan_days, shift_day
 
 
@@ -44,8 +43,6 @@ def backfill_rows(
     first_end: str,
     last_end: str,
     cfg: C.JobConfig = C.DEFAULT_JOB,
-    *,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> DataFrame:
     """Final mart rows of days [first_end - 1, last_end] after daily refreshes
     with end days first_end..last_end (two-day windows), in declared columns."""
@@ -63,25 +60,17 @@ def backfill_rows(
     per_window_user = copies.withColumn(
         "user_id", _with_window(F.coalesce(F.col("user_id").cast("string"), F.lit("none")))
     )
-    # Hot keys, found once from the raw rows: users per window, and orders
-    # (an order hot in the chunk is taken as hot in each of its windows).
-    hot_users = find_hot_keys(per_window_user, "user_id", skew) if skew is not None else []
-    _, hot_tabs = hot_keys(kept, copies, skew)
-    hot_tab_windows = [f"{t}|{w}" for t in hot_tabs for w in day_range(lo, last_start)]
-
-    steps = filter_intents(previous_node(per_window_user, skew, hot_users))
+    steps = filter_intents(previous_node(per_window_user))
     intents = steps.select(_with_window(F.col("tab_id")).alias("_tw"), "node", "created_at")
 
     with_tags = asof_join(
         kept,
         "tab_id",
         [AsOf(tag_entries(tab_meta, cfg), "added_on", "label", "resolved_at", "tags")],
-        skew=skew,
-        hot=hot_tabs,
     ).withColumn("_tw", _with_window(F.col("tab_id")))
     looked_up = (
         asof_join(
-            with_tags, "_tw", [AsOf(intents, "created_at", "node", "assigned_at", "node")], skew=skew, hot=hot_tab_windows
+            with_tags, "_tw", [AsOf(intents, "created_at", "node", "assigned_at", "node")]
         )
         .drop("_tw")
         .distinct()

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from chatdesk import config as C
 from chatdesk.operators import previous_value
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy
 
 # Order of one user's steps: time (NULL last), then the other columns so
 # that steps sharing a timestamp still have one repeatable order.
 STEP_ORDER = ("created_at", "node", "tab_id", "user_selected_option")
 
 
-def previous_node(events: DataFrame, skew: SkewPolicy | None = DEFAULT_SKEW, hot: list | None = None) -> DataFrame:
+def previous_node(events: DataFrame) -> DataFrame:
     """Add `prev_node`: the node of the same user's step just before, across
     orders and without a time limit.  NULL users form one group, as does the
     logged-out user 0; such large groups are split by time, not serialised."""
-    return previous_value(events, "user_id", STEP_ORDER, "node", "prev_node", skew=skew, hot=hot)
+    return previous_value(events, "user_id", STEP_ORDER, "node", "prev_node")
 
 
 def is_handoff(node="node", prev="prev_node", option="user_selected_option"):

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from chatdesk import config as C
 from chatdesk.operators import AsOf, asof_join
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy, find_hot_key_sets
 from chatdesk.plans.chats import dedup_chats, filter_chats
 from chatdesk.plans.intents import filter_intents, previous_node
 from chatdesk.functions import duration_band
@@ -36,14 +35,10 @@ from chatdesk.plans.orders import (
 )
 from chatdesk.plans.tags import explode_tags
 from chatdesk.schemas import CHAT_HISTORY, MART
-from chatdesk.sources.tables import day_range, scan_days, scan_orders_lookback, scan_tags
+from chatdesk.sources.tables import scan_days, scan_orders_lookback, scan_tags
 
 CHAT_COLUMNS = CHAT_HISTORY.fieldNames()
 
-# Windows up to this many days cut the tags and order lookback to the
-# window's chatted orders before the lookups and the join.
-PRUNE_WINDOW_DAYS = 31
-
 # Order attributes that pass into the mart unchanged.
 ORDER_PASSTHROUGH = (
     "reject_message_name", "city_name", "country_name", "res_name", "res_id", "platform",
@@ -93,30 +88,13 @@ def order_columns(order_rows: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB, *keep
 
 
 def intent_steps(
-    bot_events: DataFrame, start: str, end: str, skew: SkewPolicy | None = DEFAULT_SKEW, hot_users: list | None = None
+    bot_events: DataFrame, start: str, end: str
 ) -> DataFrame:
     """Kept bot intents of the window: `(tab_id, node, created_at)`."""
-    steps = previous_node(scan_days(bot_events, start, end), skew, hot_users)
+    steps = previous_node(scan_days(bot_events, start, end))
     return filter_intents(steps).select("tab_id", "node", "created_at")
 
 
-def hot_keys(chats: DataFrame, events: DataFrame, skew: SkewPolicy | None) -> tuple[list, list]:
-    """Hot users of the bot steps and hot orders of the lookups, in one job.
-
-    Orders are counted over the raw chat and bot-event rows, a bound on the
-    size of every lookup group apart from its tag entries; the tag snapshot
-    holds one small map per order, so it cannot make an order hot and is not
-    scanned for this.
-    """
-    if skew is None:
-        return [], []
-    found = find_hot_key_sets(
-        {"user": [(events, "user_id", None)], "tab": [(chats, "tab_id", None), (events, "tab_id", None)]},
-        skew,
-    )
-    return found["user"], [k for k in found["tab"] if k is not None]
-
-
 def tag_entries(tab_meta: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
     return explode_tags(scan_tags(tab_meta)).select("tab_id", "added_on", "label")
 
@@ -174,20 +152,15 @@ def mart_rows(
     cfg: C.JobConfig = C.DEFAULT_JOB,
     *,
     computed_at: datetime | None = None,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> DataFrame:
     """Mart rows of [start, end] in declared columns, not sorted."""
     kept = chats_in_window(chats, start, end, cfg)
     tags = tag_entries(tab_meta, cfg)
-    hot_users, hot_tabs = hot_keys(kept, scan_days(bot_events, start, end), skew)
     keyed = kept.where(F.col("tab_id").isNotNull())
-    # Only orders chatted about in the window matter.  For a short window the
-    # tag snapshot and the order lookback span far more orders than its chats,
-    # so both are cut to the chatted orders first; a long window keeps them.
-    chat_keys = None
-    if len(day_range(start, end)) <= PRUNE_WINDOW_DAYS:
-        chat_keys = keyed.select("tab_id").distinct()
-        tags = tags.join(chat_keys, "tab_id", "left_semi")
+    # Only orders chatted about in the window matter; the tag snapshot and the
+    # order lookback span far more, so both are cut to the chatted orders first.
+    chat_keys = keyed.select("tab_id").distinct()
+    tags = tags.join(chat_keys, "tab_id", "left_semi")
     unkeyed = dedup_chats(kept.where(F.col("tab_id").isNull())).select(
         *CHAT_COLUMNS, F.lit(None).cast("string").alias("tags"), F.lit(None).cast("string").alias("node")
     )
@@ -196,11 +169,9 @@ def mart_rows(
         "tab_id",
         [
             AsOf(tags, "added_on", "label", "resolved_at", "tags"),
-            AsOf(intent_steps(bot_events, start, end, skew, hot_users), "created_at", "node", "assigned_at", "node"),
+            AsOf(intent_steps(bot_events, start, end), "created_at", "node", "assigned_at", "node"),
         ],
-        skew=skew,
         keep_null_keys=False,
-        hot=hot_tabs,
     ).distinct()
     joined = looked_up.join(order_side(orders, start, end, cfg, chat_keys), "tab_id", "left")
     return mart_projection(joined.unionByName(unkeyed, allowMissingColumns=True), cfg, computed_at)
@@ -216,8 +187,7 @@ def build_mart(
     cfg: C.JobConfig = C.DEFAULT_JOB,
     *,
     computed_at: datetime | None = None,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> DataFrame:
     """The mart of [start, end], ordered by the chat's `assigned_at`, NULLs last."""
-    rows = mart_rows(chats, orders, tab_meta, bot_events, start, end, cfg, computed_at=computed_at, skew=skew)
+    rows = mart_rows(chats, orders, tab_meta, bot_events, start, end, cfg, computed_at=computed_at)
     return rows.orderBy(F.asc_nulls_last("assigned_at"))

@@ -1,11 +1,9 @@
 """Scheduled refresh of the stored mart, its daily check, and backfills.
 
 `refresh_window` rebuilds the trailing `num_days` days ending at `end` and
-replaces exactly those day partitions.  The rebuilt rows are checkpointed to
-the session's shared checkpoint folder first: that cuts the lineage (a lost
-executor does not recompute the whole mart) and lets the days that became
-empty be found without building the mart twice.  Re-running a stopped
-refresh recomputes and rewrites the same days, so it ends in the same state.
+replaces exactly those day partitions.  Days that became empty are found from
+the kept chats, so the mart is built once.  Re-running a stopped refresh
+recomputes and rewrites the same days, so it ends in the same state.
 """
 
 from __future__ import annotations
@@ -14,15 +12,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatdesk import config as C
-from chatdesk.operators.skew import DEFAULT_SKEW, SkewPolicy
 from chatdesk.plans.backfill import backfill_rows
-from chatdesk.plans.mart import mart_rows
+from chatdesk.plans.mart import chats_in_window, mart_rows
 from chatdesk.plans.quality import validate
 from chatdesk.sources.mart_store import clear_days, scan_mart, write_days
-from chatdesk.sources.storage import checkpoint_root
 from chatdesk.sources.tables import day_range, shift_day
 
 
@@ -41,6 +38,11 @@ def window_of(end: str, num_days: int) -> tuple[str, str]:
     return shift_day(end, -(num_days - 1)), end
 
 
+def filled_days(chats: DataFrame, start: str, end: str, cfg: C.JobConfig) -> list[str]:
+    """Days of [start, end] that have mart rows: those with kept chats."""
+    return sorted(r["dt"] for r in chats_in_window(chats, start, end, cfg).select("dt").distinct().collect())
+
+
 def refresh_window(
     spark: SparkSession,
     inputs: Inputs,
@@ -50,7 +52,6 @@ def refresh_window(
     cfg: C.JobConfig = C.DEFAULT_JOB,
     *,
     computed_at: datetime | None = None,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> list[str]:
     """Replace the window's day partitions of the mart at `path`.
 
@@ -58,12 +59,11 @@ def refresh_window(
     rows are emptied; every other day is left as it was.
     """
     start, end = window_of(end, num_days)
-    checkpoint_root(spark)
     rows = mart_rows(
         inputs.chats, inputs.orders, inputs.tab_meta, inputs.bot_events, start, end, cfg,
-        computed_at=computed_at, skew=skew,
-    ).checkpoint(eager=True)
-    filled = sorted(r["dt"] for r in rows.select("dt").distinct().collect())
+        computed_at=computed_at,
+    )
+    filled = filled_days(inputs.chats, start, end, cfg)
     if filled:
         write_days(rows, path)
     clear_days(spark, path, [d for d in day_range(start, end) if d not in filled])
@@ -78,14 +78,13 @@ def daily_job(
     cfg: C.JobConfig = C.DEFAULT_JOB,
     *,
     computed_at: datetime | None = None,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> DataFrame:
     """Refresh the trailing `cfg.num_days` days, then report on them.
 
     The report is read from the written table; raised flags are returned,
     never thrown.
     """
-    refresh_window(spark, inputs, path, end, cfg.num_days, cfg, computed_at=computed_at, skew=skew)
+    refresh_window(spark, inputs, path, end, cfg.num_days, cfg, computed_at=computed_at)
     start, end = window_of(end, cfg.num_days)
     return validate(scan_mart(spark, path, start, end), cfg.quality)
 
@@ -114,7 +113,6 @@ def backfill(
     cfg: C.JobConfig = C.DEFAULT_JOB,
     *,
     chunk_days: int = 31,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> list[str]:
     """Bring the table at `path` to the state of the scheduled refresh run for
     every end day from `first` to `last`, in order.
@@ -122,19 +120,28 @@ def backfill(
     End days are taken in chunks of `chunk_days`; each chunk is one plan
     (`backfill.backfill_rows`) whose result equals the chunk's daily runs in
     order.  After a chunk is stored its end days are appended to the
-    progress table, so a restart resumes after the last finished day.
+    progress table, so a restart runs only what is missing, and ranges may be
+    filled in any order.  A day is last written by the run that ends on the day
+    after it; if that run is finished already, its window is used for the day.
     Returns the end days run by this call.
     """
+    if cfg.num_days != 2:
+        raise ValueError("a backfill reproduces refreshes of two days each")
     done = finished_days(spark, progress_path)
-    resume_after = max(done) if done else None
-    todo = [d for d in day_range(first, last) if resume_after is None or d > resume_after]
-    checkpoint_root(spark)
-    for i in range(0, len(todo), chunk_days):
-        chunk = todo[i : i + chunk_days]
+    todo = [d for d in day_range(first, last) if d not in done]
+    chunks: list[list[str]] = []
+    for day in todo:
+        if chunks and len(chunks[-1]) < chunk_days and shift_day(chunks[-1][-1], 1) == day:
+            chunks[-1].append(day)
+        else:
+            chunks.append([day])
+    for chunk in chunks:
+        after = shift_day(chunk[-1], 1)
+        computed_to = after if after in done else chunk[-1]
         rows = backfill_rows(
-            inputs.chats, inputs.orders, inputs.tab_meta, inputs.bot_events, chunk[0], chunk[-1], cfg, skew=skew
-        ).checkpoint(eager=True)
-        filled = {r["dt"] for r in rows.select("dt").distinct().collect()}
+            inputs.chats, inputs.orders, inputs.tab_meta, inputs.bot_events, chunk[0], computed_to, cfg
+        ).where(F.col("dt") <= chunk[-1])
+        filled = filled_days(inputs.chats, shift_day(chunk[0], -1), chunk[-1], cfg)
         if filled:
             write_days(rows, path)
         days = day_range(shift_day(chunk[0], -1), chunk[-1])
@@ -150,10 +157,8 @@ def backfill_one_by_one(
     first: str,
     last: str,
     cfg: C.JobConfig = C.DEFAULT_JOB,
-    *,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> None:
     """The literal schedule: one refresh per end day.  Slow; kept as the
     definition `backfill` must agree with."""
     for end in day_range(first, last):
-        refresh_window(spark, inputs, path, end, cfg.num_days, cfg, skew=skew)
+        refresh_window(spark, inputs, path, end, cfg.num_days, cfg)

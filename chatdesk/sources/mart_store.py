@@ -23,12 +23,12 @@ DATA_COLUMNS = [f.name for f in MART.fields if f.name != "dt"]
 def write_days(rows: DataFrame, path: str, *, target_file_rows: int = 2_000_000) -> None:
     """Store mart rows under `path/dt=<day>/`, replacing only those days.
 
-    Rows are range-partitioned on (dt, assigned_at) so each task writes one
-    or two contiguous files per day instead of one small file per day per
-    task, and each file is sorted by the chat's assignment time.
+    Rows are gathered by day, so a task writes few files instead of one per day;
+    adaptive execution splits large days over several tasks.  Each file is
+    sorted by the chat's assignment time.
     """
     (
-        rows.repartitionByRange("dt", "assigned_at")
+        rows.hint("rebalance", "dt")
         .sortWithinPartitions("dt", F.asc_nulls_last("assigned_at"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

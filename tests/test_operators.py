@@ -1,5 +1,5 @@
-"""The generic operators against brute-force versions, including the path
-that splits hot keys into time slices."""
+"""The generic operators against brute-force versions, with short
+and with long time slices."""
 
 import random
 from datetime import datetime, timedelta
@@ -8,10 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatdesk.operators import AsOf, SkewPolicy, asof_join, latest_by, previous_value, sessionize
-
-SPLIT_EVERYTHING = SkewPolicy(min_rows=1, max_keys=1000, slice_seconds=600)
-NEVER_SPLIT = None
+from chatdesk.operators import AsOf, asof_join, latest_by, previous_value, sessionize
 
 
 def _rows(seed, n, keys, with_nulls=True):
@@ -41,16 +38,16 @@ def _brute_asof(left, right):
     return got
 
 
-@pytest.mark.parametrize("skew", [NEVER_SPLIT, SPLIT_EVERYTHING])
+@pytest.mark.parametrize("slice_seconds", [600, 10**9])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_asof_matches_brute_force(spark, seed, skew):
+def test_asof_matches_brute_force(spark, seed, slice_seconds):
     keys = [1, 2, 3, None]
     left = _rows(seed, 120, keys)
     right = _rows(seed + 100, 200, keys)
     schema = "id long, k long, ts timestamp_ntz, v string"
     ldf = spark.createDataFrame(left, schema)
     rdf = spark.createDataFrame(right, schema).select("k", F.col("ts").alias("rts"), F.col("v").alias("rv"))
-    res = asof_join(ldf, "k", [AsOf(rdf, "rts", "rv", "ts", "out")], skew=skew)
+    res = asof_join(ldf, "k", [AsOf(rdf, "rts", "rv", "ts", "out")], slice_seconds=slice_seconds)
     got = {r["id"]: r["out"] for r in res.collect()}
     assert len(got) == len(left)
     assert got == _brute_asof(left, right)
@@ -77,8 +74,8 @@ def _brute_previous(rows):
     return prev
 
 
-@pytest.mark.parametrize("skew", [NEVER_SPLIT, SPLIT_EVERYTHING])
-def test_previous_value_matches_brute_force(spark, skew):
+@pytest.mark.parametrize("slice_seconds", [600, 10**9])
+def test_previous_value_matches_brute_force(spark, slice_seconds):
     rows = _rows(7, 300, [1, 2, None])
     # Make (key, ts, value) unique so that the expected previous row is unique.
     seen, uniq = set(), []
@@ -87,7 +84,7 @@ def test_previous_value_matches_brute_force(spark, skew):
             seen.add((r[1], r[2], r[3]))
             uniq.append(r)
     df = spark.createDataFrame(uniq, "id long, k long, ts timestamp_ntz, v string")
-    res = previous_value(df, "k", ["ts", "v"], "v", "prev", skew=skew)
+    res = previous_value(df, "k", ["ts", "v"], "v", "prev", slice_seconds=slice_seconds)
     got = {r["id"]: r["prev"] for r in res.collect()}
     assert got == _brute_previous(uniq)
 
@@ -95,18 +92,18 @@ def test_previous_value_matches_brute_force(spark, skew):
 def test_split_path_equals_plain_lag(spark):
     rows = _rows(11, 400, [5, 6])
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp_ntz, v string")
-    split = previous_value(df, "k", ["ts", "id"], "v", "prev", skew=SPLIT_EVERYTHING)
+    split = previous_value(df, "k", ["ts", "id"], "v", "prev", slice_seconds=600)
     w = Window.partitionBy("k").orderBy(F.asc_nulls_last("ts"), "id")
     plain = df.withColumn("prev", F.lag("v").over(w))
     assert sorted(split.select("id", "prev").collect()) == sorted(plain.select("id", "prev").collect())
 
 
-@pytest.mark.parametrize("skew", [NEVER_SPLIT, SPLIT_EVERYTHING])
-def test_sessions(spark, skew):
+@pytest.mark.parametrize("slice_seconds", [600, 10**9])
+def test_sessions(spark, slice_seconds):
     t = datetime(2025, 5, 1, 8)
     mins = [0, 10, 40, 41, 41, 120, 150, 181]
     df = spark.createDataFrame([(1, t + timedelta(minutes=m)) for m in mins] + [(2, t)], "u long, ts timestamp_ntz")
-    res = sessionize(df, "u", "ts", 30 * 60, skew=skew)
+    res = sessionize(df, "u", "ts", 30 * 60, slice_seconds=slice_seconds)
     starts = sorted((r["u"], r["ts"], r["session_start"]) for r in res.collect())
     by_min = {(u, int((s - t).total_seconds() // 60)) for u, _, s in starts}
     # A gap of exactly 30 minutes (10 -> 40, 120 -> 150) keeps the session.
@@ -123,3 +120,17 @@ def test_latest_by_keeps_null_label_and_ignores_null_time(spark):
     )
     got = {r["k"]: r["v"] for r in latest_by(df, ["k"], "ts", "v", "v").collect()}
     assert got == {1: None}
+
+
+def test_previous_value_keeps_rows_of_null_and_large_keys(spark):
+    """One key holds most rows, NULL a few; every row comes back with the step before it."""
+    rows = [(0, i * 97, f"big{i}") for i in range(3000)] + [(None, i * 5000, f"none{i}") for i in range(9)]
+    rows += [(k, i * 4000, f"{k}-{i}") for k in range(1, 6) for i in range(4)]
+    df = spark.createDataFrame(rows, "k long, s long, v string").withColumn(
+        "ts", F.timestamp_add("SECOND", F.col("s"), F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
+    )
+    got = {r.v: r.prev for r in previous_value(df, "k", ["ts", "v"], "v", "prev").collect()}
+    want, last = {}, {}
+    for k, _, v in sorted(rows, key=lambda r: r[1]):
+        want[v], last[k] = last.get(k), v
+    assert got == want

@@ -110,3 +110,15 @@ def test_backfill_equals_daily_runs_and_resumes(spark, sf0001, chunk_days):
     assert ran == ["20250505", "20250506", "20250507"]
     got = read_mart(spark, batched)
     assert spark_bag(got, _cols(expected)) == spark_bag(expected, _cols(expected))
+
+
+@pytest.mark.parametrize("ranges", [["02-03", "04-05"], ["04-05", "02-03"]])
+def test_backfill_takes_ranges_in_any_order(spark, sf0001, tmp_path, ranges):
+    """Two adjacent ranges leave the table that one run over both leaves."""
+    t = _inputs(spark, sf0001)
+    for days in ranges:
+        first, last = (f"202505{d}" for d in days.split("-"))
+        assert R.backfill(spark, t, f"{tmp_path}/parts", first, last, f"{tmp_path}/parts-done") == [first, last]
+    R.backfill(spark, t, f"{tmp_path}/whole", "20250502", "20250505", f"{tmp_path}/whole-done")
+    parts, whole = (read_mart(spark, f"{tmp_path}/{name}").drop("row_computed_at") for name in ("parts", "whole"))
+    assert whole.count() and parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
