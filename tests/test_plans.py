@@ -1,6 +1,8 @@
 """Shape of the physical plans: filters reach the scans, no Python UDFs, no
 pairs of rows, and the lookups share one exchange on the order id."""
 
+import re
+
 import pytest
 
 from chatdesk.jobs import audits, mart_jobs, reports, steps
@@ -28,7 +30,7 @@ def test_day_filters_reach_the_scans(spark, sf0001):
     assert "LessThanOrEqual(dt,20250502)" in plan
 
 
-def test_lookups_share_one_exchange_on_the_order_id(spark, sf0001):
+def test_lookups_split_the_rows_of_an_order_by_time(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -40,10 +42,8 @@ def test_lookups_share_one_exchange_on_the_order_id(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    windows_on_tab = [line for line in plan.splitlines() if "Window [" in line and "windowspecdefinition(tab_id" in line]
-    assert len(windows_on_tab) == 2
-    # One exchange feeds both lookup windows: none sits between them.
-    lines = plan.splitlines()
-    first = next(i for i, line in enumerate(lines) if "Window [" in line and "windowspecdefinition(tab_id" in line)
-    second = next(i for i, line in enumerate(lines) if i > first and "Window [" in line and "tab_id" in line)
-    assert not any("Exchange" in line for line in lines[first:second])
+    windows = [line for line in plan.splitlines() if "Window [" in line and "windowspecdefinition(tab_id" in line]
+    # Rows are windowed per order and time slice; only the summaries of slices are windowed per order.
+    rows, summaries = ([w for w in windows if f"AS {name}#" in w] for name in ("_within", "_from_before"))
+    assert len(rows) == len(summaries) == 2 and len(windows) == 4
+    assert all(re.search(r"windowspecdefinition\(tab_id#\d+L?, _slice#\d+L?, ", w) for w in rows)
