@@ -18,6 +18,8 @@ from chatdesk.schemas import CHAT_KEY
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Items that a top-k sketch keeps; its counts are off by at most 3.5 / 10,000 of all rows.
+TOP_ITEMS_TRACKED = 10_000
 
 
 def _chat_key_digest() -> F.Column:
@@ -58,14 +60,14 @@ def approx_breach_seconds_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_top_restaurants(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The k restaurants with the most distinct support chats, by HyperLogLog
-    counts per restaurant (fixed memory per group) and a top-k that keeps k
-    rows per task."""
+    """The k restaurants with the most distinct support chats.
+
+    One sketch of fixed size counts the distinct (restaurant, chat) pairs, so
+    memory does not grow with the number of restaurants."""
     _, chats = restaurant_chats(spark, data_dir)
-    est = chats.groupBy("res_id").agg(
-        F.approx_count_distinct(_chat_key_digest(), DISTINCT_RSD).cast("long").alias("est_chats")
-    )
-    return est.orderBy(F.desc("est_chats"), F.asc("res_id")).limit(k)
+    pairs = chats.dropna(subset=CHAT_KEY).select("res_id", *CHAT_KEY).distinct()
+    top = pairs.agg(F.expr(f"approx_top_k(res_id, {k}, {TOP_ITEMS_TRACKED})").alias("_top"))
+    return top.select(F.inline("_top").alias("res_id", "est_chats"))
 
 
 def approx_distinct_bot_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def low_csat_model(spark: SparkSession, data_dir: str, start: str | None = None,
 BREACH_RISK = ModelSpec(
     key=("tab_id", "dt", "_row"),
     label="breached",
-    numeric=("user_paid_amount", "kpt", "ddt", "edt", "accept_s", "created_hour", "partner_fleet",
+    numeric=("user_paid_amount", "kpt", "ddt", "edt", "created_hour", "partner_fleet",
              "clubbing_flag", "gold_order_flag", "new_user_flag", "single_serve_flag", "hybrid_flag"),
     categorical=("city_name", "platform", "payment_method_type", "user_karma_score", "ps_segment", "res_id"),
     score_name="p_breach",
@@ -52,13 +52,24 @@ BREACH_RISK = ModelSpec(
 
 
 def breach_risk_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct order rows with attributes known once the restaurant accepts."""
+    """Distinct order rows with attributes known once the restaurant accepts.
+
+    Orders of the own fleet are judged by acceptance alone: those accepted in
+    time count as kept.  The time to acceptance is no feature, since it decides
+    that SLA by itself."""
     orders = inputs(spark, data_dir).orders.distinct()
+    # Without a breach, an own-fleet order whose acceptance time is known was in time.
+    accepted_in_time = (
+        (F.col("logistics_partner_id") == 0)
+        & F.col("created_at").isNotNull()
+        & F.coalesce("linked_at", "rejected_at").isNotNull()
+    )
     rows = sla_breach(prepared_orders(orders)).select(
         "*",
         F.xxhash64(*orders.columns).alias("_row"),
-        F.when(F.col("breach").isNotNull(), (F.col("breach") != C.NO_BREACH).cast("double")).alias("breached"),
-        seconds_from(F.col("created_at"), F.col("linked_at")).alias("accept_s"),
+        F.when(F.col("breach").isNotNull(), (F.col("breach") != C.NO_BREACH).cast("double"))
+        .when(accepted_in_time, F.lit(0.0))
+        .alias("breached"),
         F.hour("created_at").alias("created_hour"),
         (F.col("logistics_partner_id") > 0).cast("double").alias("partner_fleet"),
     )

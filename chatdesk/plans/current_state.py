@@ -1,19 +1,18 @@
 """Current state of re-stated orders, kept by upsert.
 
-The state has two parts: `seen`, one row per distinct version of an order
-(identified by a SHA-256 of all its columns, NULLs included), and `latest`,
-one row per order id with the version from its greatest `dt` and the number
-of distinct versions seen.  `upsert_latest` folds a batch of order rows into
-the state: only versions not seen before are counted, so applying the same
-rows twice, or the table partition by partition, ends in the same state as
-one pass over everything.
+The state has two parts: `seen`, the distinct order rows so far, and `latest`,
+one row per order id with the version from its greatest `dt` and the number of
+distinct versions.  `upsert_latest` folds a batch of order rows into the state
+and counts only rows not seen before, so applying the same rows twice, or the
+table partition by partition, ends in the same state as one pass over
+everything.  Rows are compared column by column, NULLs being equal.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,59 +22,21 @@ class OrderState:
     seen: DataFrame
 
 
-def version_id(df: DataFrame) -> Column:
-    """Digest of a whole row; two rows get the same digest only if they are equal."""
-    body = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    return F.sha2(body, 256)
+def _latest(rows: DataFrame, versions) -> DataFrame:
+    best = F.max(F.struct("dt", "status", "created_at")).alias("_b")
+    return rows.groupBy("tab_id").agg(best, versions.alias("versions")).select("tab_id", "_b.*", "versions")
 
 
-def versions_of(orders: DataFrame) -> DataFrame:
-    """Distinct versions of the batch: (tab_id, version, dt, status, created_at)."""
-    return (
-        orders.where(F.col("tab_id").isNotNull())
-        .select("tab_id", version_id(orders).alias("version"), "dt", "status", "created_at")
-        .dropDuplicates(["tab_id", "version"])
-    )
-
-
-def _pick(versions: DataFrame) -> DataFrame:
-    best = F.max(F.struct("dt", "status", "created_at", "version"))
-    return versions.groupBy("tab_id").agg(best.alias("_b"), F.count(F.lit(1)).alias("_n"))
+def latest_versions(distinct_orders: DataFrame) -> DataFrame:
+    """Per order id, its row from the greatest `dt` and its number of rows."""
+    return _latest(distinct_orders, F.count(F.lit(1)))
 
 
 def upsert_latest(state: OrderState | None, batch: DataFrame) -> OrderState:
     """Fold `batch` (order_history rows) into `state` (None: empty state)."""
-    incoming = versions_of(batch)
-    if state is None:
-        fresh = incoming
-        seen = incoming
-    else:
-        fresh = incoming.join(state.seen.select("tab_id", "version"), ["tab_id", "version"], "left_anti")
-        seen = state.seen.unionByName(fresh)
-    changes = _pick(fresh)
+    incoming = batch.where(F.col("tab_id").isNotNull()).distinct()
     if state is None:
-        merged = changes.select(
-            "tab_id",
-            F.col("_b.dt").alias("dt"),
-            F.col("_b.status").alias("status"),
-            F.col("_b.created_at").alias("created_at"),
-            F.col("_n").alias("versions"),
-        )
-        return OrderState(merged, seen)
-    old = state.latest.select(
-        "tab_id",
-        F.struct("dt", "status", "created_at", F.lit(None).cast("string").alias("version")).alias("_old"),
-        F.col("versions").alias("_old_n"),
-    )
-    both = old.join(changes, "tab_id", "full_outer")
-    # The old row wins ties of dt, so a re-applied batch changes nothing.
-    newer = F.col("_b").isNotNull() & (F.col("_old").isNull() | (F.col("_b.dt") > F.col("_old.dt")))
-    winner = F.when(newer, F.col("_b")).otherwise(F.col("_old"))
-    merged = both.select(
-        "tab_id",
-        winner.getField("dt").alias("dt"),
-        winner.getField("status").alias("status"),
-        winner.getField("created_at").alias("created_at"),
-        (F.coalesce(F.col("_old_n"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("versions"),
-    )
-    return OrderState(merged, seen)
+        return OrderState(latest_versions(incoming), incoming)
+    fresh = incoming.subtract(state.seen)
+    latest = _latest(state.latest.unionByName(latest_versions(fresh)), F.sum("versions"))
+    return OrderState(latest, state.seen.unionByName(fresh))

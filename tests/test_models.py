@@ -6,9 +6,16 @@ from chatdesk.jobs import model_jobs as M
 from chatdesk.plans.models import fit, held_out
 
 
-def test_breach_risk_beats_chance_on_held_out_rows(spark, sf001):
+def test_breach_risk_ranks_and_is_calibrated_per_fleet(spark, sf001):
     rows = M.breach_risk_data(spark, sf001).where(F.col("breached").isNotNull()).cache()
-    assert fit(rows, M.BREACH_RISK).holdout_auc(rows) > 0.6
+    fitted = fit(rows, M.BREACH_RISK)
+    assert fitted.holdout_auc(rows) > 0.6
+    fleets = fitted.score(rows.where(held_out(M.BREACH_RISK))).groupBy("partner_fleet").agg(
+        F.avg("p_breach").alias("p"), F.avg("breached").alias("rate"), F.count(F.lit(1)).alias("n")
+    )
+    for fleet in fleets.where("partner_fleet is not null").collect():
+        assert 0 < fleet["rate"] < 1
+        assert abs(fleet["p"] - fleet["rate"]) < 0.05 + 2 * (fleet["rate"] * (1 - fleet["rate"]) / fleet["n"]) ** 0.5
 
 
 def test_contact_propensity_is_calibrated_on_held_out_rows(spark, sf001):

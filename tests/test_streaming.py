@@ -8,12 +8,14 @@ import shutil
 from pyspark.sql import functions as F
 
 from chatdesk.jobs import reports
+from chatdesk.plans.backfill import backfill_rows
+from chatdesk.plans.current_state import upsert_latest
 from chatdesk.plans.intents import is_handoff, previous_node
 from chatdesk.plans.orders import prepared_orders, sla_breach
 from chatdesk.sources.storage import fresh_folder
-from chatdesk.sources.tables import read_table
+from chatdesk.sources.tables import read_table, scan_days, shift_day
 from chatdesk.streaming import jobs as S
-from tests.helpers import spark_bag
+from tests.helpers import assert_same, spark_bag
 
 
 def _stage(spark, df, folder, parts, salt):
@@ -73,21 +75,29 @@ def test_latest_intent(spark, sf0001):
     assert spark_bag(got) == spark_bag(want, got.columns)
 
 
-def test_incremental_mart(spark, sf0001):
-    from chatdesk.plans.mart import mart_rows
-
-    t_orders = read_table(spark, sf0001, "order_history")
-    t_tags = read_table(spark, sf0001, "tab_meta")
-    t_events = read_table(spark, sf0001, "bot_events")
+def test_incremental_mart_follows_all_streams(spark, sf0001):
+    tables = {"chats": "chat_history", "orders": "order_history", "bot_events": "bot_events"}
+    frames = {
+        name: scan_days(read_table(spark, sf0001, table), "20250501", "20250514") for name, table in tables.items()
+    }
+    tags = read_table(spark, sf0001, "tab_meta")
+    sources = {name: fresh_folder(spark, "source") for name in tables}
+    out = fresh_folder(spark, "stream")
+    for half in (0, 1):
+        for name, df in frames.items():
+            part = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == half)
+            _stage(spark, part, sources[name], 2, f"h{half}")
+        got = S.stream_mart_incremental(spark, sources, tags, out, max_files_per_trigger=2 - half)
+    days = sorted(r["dt"] for r in frames["chats"].select("dt").distinct().collect())
+    want = backfill_rows(
+        frames["chats"], frames["orders"], tags, frames["bot_events"], shift_day(days[0], 1), shift_day(days[-1], 1)
+    )
+    cols = [c for c in want.columns if c != "row_computed_at"]
+    assert_same(spark_bag(got, cols), spark_bag(want, cols), "mart")
 
-    def job(spark, src, out, **kw):
-        return S.stream_mart_incremental(spark, src, t_orders, t_tags, t_events, out, **kw)
 
-    got = _run_twice(spark, sf0001, "chat_history", job)
-    chats = read_table(spark, sf0001, "chat_history")
-    days = sorted(r["dt"] for r in chats.select("dt").distinct().collect())
-    # A rebuilt day depends on its batch's window only through the order
-    # lookback and the bot steps before the window; here that changes nothing.
-    want = mart_rows(chats, t_orders, t_tags, t_events, days[0], days[-1])
-    cols = [c for c in want.columns if c != "row_computed_at"]
-    assert spark_bag(got, cols) == spark_bag(want, cols)
+def test_versions_a_microsecond_apart_are_two(spark, sf0001):
+    order = read_table(spark, sf0001, "order_history").where("tab_id is not null and created_at is not null").limit(1)
+    later = order.withColumn("created_at", F.expr("created_at + interval 0.000001 second"))
+    state = upsert_latest(upsert_latest(None, order.union(order)), later.union(order))
+    assert state.latest.first()["versions"] == 2
