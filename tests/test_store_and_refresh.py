@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from chatdesk.jobs import mart_jobs
 from chatdesk.plans import refresh as R
 from chatdesk.plans.mart import mart_rows
 from chatdesk.sources.mart_store import read_mart, scan_mart, write_days
@@ -122,3 +123,9 @@ def test_backfill_takes_ranges_in_any_order(spark, sf0001, tmp_path, ranges):
     R.backfill(spark, t, f"{tmp_path}/whole", "20250502", "20250505", f"{tmp_path}/whole-done")
     parts, whole = (read_mart(spark, f"{tmp_path}/{name}").drop("row_computed_at") for name in ("parts", "whole"))
     assert whole.count() and parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
+
+
+def test_mart_is_sorted_by_assignment_with_nulls_last(spark, sf0001):
+    times = [r["assigned_at"] for r in mart_jobs.build_mart(spark, sf0001).select("assigned_at").collect()]
+    known = [t for t in times if t is not None]
+    assert known and times == sorted(known) + [None] * (len(times) - len(known))
