@@ -7,9 +7,11 @@ Jaccard similarity says.  Texts that agree on a band of draws are candidates,
 and candidates are compared in full.
 
 No bucket is compared pair by pair.  Its members are first compared with the
-member that shares the most buckets with others, the likely original; those
-that differ from it are compared with their neighbours in an order that brings
-texts with further common draws together.
+member that shares the most buckets with others, the likely original.  Where
+that leaves a bucket in several parts, as with many texts from one template,
+its members are looked up by their rarest shingles: two texts that are alike
+enough must share one of them, so no pair is lost and the template's own text
+brings nobody together.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatdesk.llm.components import components
@@ -31,6 +33,8 @@ WIDTH = 5
 BANDS = 10
 PER_BAND = 3
 RARITY_BITS = 16
+ORDER_BITS = 20
+LEADERS = 16
 
 
 def shingle_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,27 +48,32 @@ def shingle_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return rows[first], hashes[first], np.diff(np.append(first, len(rows)))
 
 
-def fit_rarity(docs: DataFrame) -> np.ndarray:
-    """Weight of a shingle by the leading bits of its hash, from how many documents have such shingles.
-
-    All documents are counted, into a table of fixed size.  What an average
-    entry holds by chance is subtracted, so only shingles that are truly common
-    weigh less.  The fourth root keeps that mild: the text of a large group of
-    copies is common too, and must still outweigh the few words edited in each.
-    """
+def count_documents(docs: DataFrame, bits: int) -> np.ndarray:
+    """How many documents have a shingle whose hash begins with given bits, for all 2**bits beginnings."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RARITY_BITS, np.int64)
+        total = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for _, texts in blocks(batch["text"].to_pylist()):
-                hashes = shingle_counts(texts)[1]
-                total += np.bincount((hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
+                np.add.at(total, (shingle_counts(texts)[1] >> np.uint64(64 - bits)).astype(np.int64), 1)
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at), pa.array(total[at])], ["entry", "docs"])
 
     found = docs.select("text").mapInArrow(count, "entry long, docs long").groupBy("entry").agg(F.sum("docs").alias("docs")).toPandas()
-    seen = np.zeros(1 << RARITY_BITS)
+    seen = np.zeros(1 << bits)
     seen[found["entry"].to_numpy(np.int64)] = found["docs"].to_numpy()
+    return seen
+
+
+def fit_rarity(docs: DataFrame) -> np.ndarray:
+    """Weight of a shingle by the leading bits of its hash, from how many documents have such shingles.
+
+    All documents are counted, into a table of fixed size.  What an average
+    entry holds by chance is subtracted, so only shingles that are truly common
+    weigh less.  The fourth root keeps that mild: the text of a large group of
+    copies is common too, and must still outweigh the few words edited in each.
+    """
+    seen = count_documents(docs, RARITY_BITS)
     chance = np.median(seen)
     extra = np.where(seen > chance + 6 * np.sqrt(chance) + 1, seen - chance, 1.0)
     return np.log1p(max(1, docs.count()) / extra) ** 0.25
@@ -147,6 +156,80 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
 
+def _rare_shingles(texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """The rarest shingles of every text, of which a text at least `least` alike has one.
+
+    `total` is the text's weight and `rest` that of the shingle and all more
+    common ones, which bounds what two texts share if it is their first common
+    one.  The smaller text of a pair has it among those that `lead`.
+    """
+    spread = count_documents(texts, ORDER_BITS).astype(np.int32)
+    names = ["shingle", "doc_id", "total", "rest", "leads"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            for first, own in blocks(batch["text"].to_pylist()):
+                rows, hashes, counts = shingle_counts(own)
+                weight = weights(hashes, counts, rarity)
+                common = spread[(hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)]
+                order = np.lexsort((hashes, common, rows))
+                hashes, weight, common = hashes[order], weight[order], common[order]
+                total = np.bincount(rows, weight, len(own))
+                until = np.cumsum(weight) - weight
+                rest = total[rows] - (until - until[np.searchsorted(rows, rows)])
+                bound = rest * (1 + 1e-6) / total[rows]
+                kept = np.flatnonzero((common > 1) & (bound >= least))
+                yield pa.record_batch([
+                    hashes[kept].view(np.int64), ids[first + rows[kept]], total[rows[kept]], rest[kept],
+                    pa.array(bound[kept] >= 2 * least / (1 + least)),
+                ], names)
+
+    found = texts.select("doc_id", "text").mapInArrow(find, "shingle long, doc_id long, total double, rest double, leads boolean")
+    shared = found.groupBy("shingle").agg(F.count("*").alias("n"), F.max("leads").alias("led")).where("n > 1 and led")
+    return found.join(shared.select("shingle"), "shingle")
+
+
+def _with_roots(table: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the smallest id that links lead to from each row's doc_id."""
+    roots = components(links).distinct().withColumnRenamed("id", "doc_id")
+    return table.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _links_in_parts(posts: DataFrame, links: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """`links` and those missing between members of a bucket that are not linked, even by way of others.
+
+    Texts that lead are compared with all larger ones that share a rare shingle.
+    Where many share one, a few lead at first and more in every round, as their
+    links often join most of the others.
+    """
+    placed = _with_roots(posts, links)
+    parts = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = placed.join(parts, "bucket", "left_semi").select("doc_id").distinct()
+    entries = _rare_shingles(texts.join(apart, "doc_id", "left_semi"), rarity, least).checkpoint()
+    waiting, leaders = entries.where("leads").select("shingle", "doc_id"), LEADERS
+    while not waiting.isEmpty():
+        now = _with_roots(entries, links).checkpoint()
+        parts = now.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        waiting = waiting.join(parts, "shingle", "left_semi")
+        slots = waiting.groupBy("shingle", F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("slot")).agg(F.min("doc_id").alias("leader"))
+        few = waiting.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= leaders).select("shingle")
+        chosen = waiting.join(few, "shingle", "left_semi").unionAll(
+            slots.join(few, "shingle", "left_anti").select("shingle", F.col("leader").alias("doc_id"))
+        ).checkpoint()
+        a, b = now.join(chosen, ["shingle", "doc_id"], "left_semi").alias("a"), now.alias("b")
+        both = F.col("a.total") + F.col("b.total")
+        pairs = a.join(b, (
+            (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root"))
+            & (F.struct("a.total", "a.doc_id") < F.struct("b.total", "b.doc_id"))
+            & (F.least("a.rest", "b.rest") * (1 + 1e-6) >= both * (least / (1 + least)))
+        )).select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
+        links = links.unionAll(_linked(pairs, texts, rarity, least)).distinct().checkpoint()
+        waiting = waiting.join(chosen, ["shingle", "doc_id"], "left_anti").checkpoint()
+        leaders *= LEADERS
+    return links
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per distinct id: doc_id, class_id (smallest id of its class), class_size and links.
 
@@ -162,9 +245,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     signed = _signatures(docs, rarity).checkpoint()
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
     posts = (
-        originals.select(F.col("first_id").alias("doc_id"), "bands", F.posexplode("bands").alias("band", "value"))
+        originals.select(F.col("first_id").alias("doc_id"), F.posexplode("bands").alias("band", "value"))
         .where("value != 0")
-        .select("doc_id", F.xxhash64("band", "value").alias("bucket"), F.get("bands", (F.col("band") + 1) % BANDS).alias("further"))
+        .select("doc_id", F.xxhash64("band", "value").alias("bucket"))
     )
     shared = posts.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     posts = posts.join(shared, "bucket")
@@ -178,15 +261,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     posts = posts.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket")
     to_hub = posts.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     links = _linked(to_hub, texts, rarity, least).checkpoint()
-    apart = posts.where("doc_id != hub").join(
-        links, (F.col("doc_id") == F.col("a")) & (F.col("hub") == F.col("b")), "left_anti"
-    )
-    in_order = Window.partitionBy("bucket").orderBy("further", "doc_id")
-    to_neighbour = (
-        apart.withColumn("next", F.lead("doc_id").over(in_order)).where("next is not null")
-        .select(F.greatest("doc_id", "next").alias("a"), F.least("doc_id", "next").alias("b")).where("a != b").distinct()
-    )
-    links = links.unionAll(_linked(to_neighbour, texts, rarity, least)).distinct().checkpoint()
+    links = _links_in_parts(posts.where("doc_id != hub").select("bucket", "doc_id"), links, texts, rarity, least)
 
     copies = signed.join(originals.select("digest", "first_id"), "digest").select("doc_id", "first_id")
     roots = components(links.unionAll(copies.groupBy("doc_id").agg(F.max("first_id").alias("a"), F.min("first_id").alias("b")).select("a", "b")))

@@ -44,5 +44,17 @@ def test_classes_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(brute_classes(texts).values()) | {None}
 
 
+def test_finds_pairs_within_a_large_template_group(spark):
+    """Made-up texts: one template fills most of each, and every second one repeats part of the rest of the one before."""
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    template, texts = words(254), []
+    for _ in range(1500):
+        shared = words(10)
+        texts += [f"{template} {shared} {words(14)}" for _ in range(2)]
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
