@@ -95,12 +95,39 @@ def _windows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "key long, doc_id long, turn int, centre int, left int, right int")
 
 
+def _follow(at: np.ndarray, places: np.ndarray, own: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
+    """The places with each match moved to where the one before it (`step` 1) or after it (-1) goes on, if it does.
+
+    A shingle that the other text has more than once is so taken from the passage around it.
+    """
+    at, places = at[::step], places[::step].copy()
+    offsets = places - at
+    changes, k = np.flatnonzero(np.diff(offsets)) + 1, 1
+    while (turn := np.searchsorted(changes, k)) < len(changes):
+        k = changes[turn]
+        size = 1
+        while True:
+            ahead = at[k : k + size] + offsets[k - 1]
+            inside = (ahead >= 0) & (ahead < len(other))
+            fits = inside & (other[np.where(inside, ahead, 0)] == own[at[k : k + size]])
+            more = len(fits) if fits.all() else int(fits.argmin())
+            offsets[k : k + more] = offsets[k - 1]
+            k += more
+            if more < size:
+                break
+            size *= 2
+        k += 1
+    return (at + offsets)[::step]
+
+
 def shared_runs(meets: np.ndarray, own: np.ndarray, other: np.ndarray, least: float) -> list[tuple[int, int, int, int, float]]:
     """Passages of one text found in another: first and last shingle in either, and similarity.
 
     `meets` has a row per pair of windows: turn, then centre, left and right in
     both texts.  Only stretches where windows meet in `ENOUGH` orders are looked
-    at.  A run of shared shingles may be broken by edits of a word or two.
+    at.  A run of shared shingles may be broken by edits of a word or two.  One
+    that isn't found as a whole is cut where it goes on elsewhere in the other
+    text, and each part is judged by itself.
     """
     before = np.minimum(meets[:, 1] - meets[:, 2], meets[:, 4] - meets[:, 5])
     after = np.minimum(meets[:, 3] - meets[:, 1], meets[:, 6] - meets[:, 4])
@@ -112,18 +139,32 @@ def shared_runs(meets: np.ndarray, own: np.ndarray, other: np.ndarray, least: fl
     place = np.searchsorted(other[order], own)
     there = order[np.minimum(place, len(order) - 1)]
     at = np.flatnonzero(met & (other[there] == own))
+
+    def judge(run: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+        if not len(run) or run[-1] - run[0] + WIDTH < WORDS:
+            return []
+        near = places[np.abs(places - run - np.median(places - run)) <= max(EDIT_GAP, len(run) // 5)]
+        if not len(near):
+            return []
+        here, match = own[run[0] : run[-1] + 1], other[near.min() : near.max() + 1]
+        both = len(np.intersect1d(here, match))
+        alike = both / (len(np.unique(here)) + len(np.unique(match)) - both)
+        return [(int(run[0]), int(run[-1]), int(near.min()), int(near.max()), alike)] if alike >= least else []
+
     found = []
     for run in np.split(at, np.flatnonzero(np.diff(at) > EDIT_GAP) + 1):
-        if len(run) and run[-1] - run[0] + WIDTH >= WORDS:
-            places = there[run]
-            near = places[np.abs(places - run - np.median(places - run)) <= max(EDIT_GAP, len(run) // 5)]
-            if not len(near):
-                continue
-            here, match = own[run[0] : run[-1] + 1], other[near.min() : near.max() + 1]
-            both = len(np.intersect1d(here, match))
-            alike = both / (len(np.unique(here)) + len(np.unique(match)) - both)
-            if alike >= least:
-                found.append((int(run[0]), int(run[-1]), int(near.min()), int(near.max()), alike))
+        whole = judge(run, there[run])
+        parts = set()
+        if not whole and len(run) and run[-1] - run[0] + WIDTH >= WORDS:
+            for step in (1, -1):
+                places = _follow(run, there[run], own, other, step)
+                cuts = np.flatnonzero(np.abs(np.diff(places - run)) > EDIT_GAP) + 1
+                for part in zip(np.split(run, cuts), np.split(places, cuts)):
+                    parts.update(judge(*part))
+        found += whole
+        for part in sorted(parts, key=lambda p: (p[0], -p[1])):
+            if not found or part[1] > found[-1][1]:
+                found.append(part)
     return found
 
 

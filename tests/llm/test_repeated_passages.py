@@ -52,6 +52,23 @@ def test_finds_planted_passages_and_cuts_later_copies(spark):
     assert all(cut[i].text == texts[i] for i in [*range(6), *range(25, 40), 50, 51, 52])
 
 
+def test_finds_passages_next_to_each_other(spark):
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghijkl") for _ in range(6)) for _ in range(n))
+    a, b, long = words(60), words(60), words(120)
+    first = f"{' '.join(a.split()[:8])} {words(40)} {b} {words(80)} {a} {words(90)} {long} {words(20)}"
+    laters = [(a, b), (b, a), (a, a), (long, a), (b, long), (a, b, long)]
+    rows = [(0, first)] + [(i, " ".join([words(30), *parts, words(30)])) for i, parts in enumerate(laters, 1)]
+    spans = {i: set() for i in range(1, len(rows))}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        spans[r.doc_id].update(range(r.start, r.end))
+    for i, parts in enumerate(laters, 1):
+        text, joined = rows[i][1], " ".join(parts)
+        start = text.index(joined)
+        gaps = {k for k in range(start, start + len(joined)) if text[k] != " "} - spans[i]
+        assert not gaps and spans[i] <= set(range(start, start + len(joined)))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).collect() == [] and cut_repeats(docs).columns == docs.columns
