@@ -7,7 +7,8 @@ digests.  Subtracting the sketches of two versions cancels everything they share
 A cell left with one digest, which its check bits tell, gives that digest away.
 Taking it out of its other cells frees more, until every paragraph that differs
 is known.  Long texts are dealt over many small sketches by digest; one that
-can't be emptied is tried again with more cells.
+can't be emptied is tried again with more cells, and in the end its digests are
+compared themselves.
 
 Everything is column expressions, so no document leaves its row.
 """
@@ -119,10 +120,21 @@ def text_sketch(digests: Column, bits: Column) -> Column:
     return F.transform(deal(digests, bits), lambda own: sketch(own, SIZES[0]))
 
 
+def _is_left(state: Column) -> Column:
+    """Whether a sketch has cells that couldn't be emptied."""
+    return F.exists(F.flatten(state["cells"]), lambda c: c != 0)
+
+
 def _larger(name: str, size: int, state: Column, k: Column) -> Column:
     """What a sketch of 2**size cells a row gives, if the state has cells that couldn't be emptied."""
     cells = subtract(sketch(F.col(f"{name}_own")[k], size), sketch(F.col(f"{name}_other")[k], size))
-    return F.when(F.exists(F.flatten(state["cells"]), lambda c: c != 0), peel(cells, size)).otherwise(state)
+    return F.when(_is_left(state), peel(cells, size)).otherwise(state)
+
+
+def _found(name: str, state: Column, k: Column) -> Column:
+    """The digests that a sketch gave, or those that the dealt lists show if cells are left."""
+    own, other = F.col(f"{name}_own")[k], F.col(f"{name}_other")[k]
+    return F.when(_is_left(state), F.concat(F.array_except(own, other), F.array_except(other, own))).otherwise(state["found"])
 
 
 def with_differences(table: DataFrame, name: str, own: str, other: str, bits: str, sketches: tuple[str, str]) -> DataFrame:
@@ -136,14 +148,14 @@ def with_differences(table: DataFrame, name: str, own: str, other: str, bits: st
     ))
     for size in SIZES[1:]:
         table = (
-            table.withColumn(f"{name}_left", F.exists(name, lambda s: F.exists(F.flatten(s["cells"]), lambda c: c != 0)))
+            table.withColumn(f"{name}_left", F.exists(name, _is_left))
             .withColumn(f"{name}_own", F.when(F.col(f"{name}_left"), deal(F.col(own), F.col(bits))))
             .withColumn(f"{name}_other", F.when(F.col(f"{name}_left"), deal(F.col(other), F.col(bits))))
             .withColumn(name, F.when(
                 F.col(f"{name}_left"), F.transform(name, lambda state, k: _larger(name, size, state, k))
             ).otherwise(F.col(name)))
         )
-    return table.withColumn(name, F.transform(name, lambda state: state["found"])).drop(
+    return table.withColumn(name, F.transform(name, lambda state, k: _found(name, state, k))).drop(
         *[f"{name}_{part}" for part in ("left", "own", "other")]
     )
 
@@ -219,12 +231,15 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", text_sketch(F.col("own"), F.col("bits")).alias("own_sketch"),
         text_sketch(F.col("edited"), F.col("edited_bits")).alias("edited_sketch"),
     )
-    same_deal = F.when(F.col("bits") == F.col("edited_bits"), F.col("edited_sketch")).otherwise(
-        text_sketch(F.col("edited"), F.col("bits"))
-    )
-    compared = sketches.withColumn("edited_cells", same_deal).withColumn("next_cells", text_sketch(F.col("next"), F.col("bits")))
+    compared = sketches.withColumn("next_bits", sketch_bits(F.col("next")))
     for other in ("edited", "next"):
-        compared = with_differences(compared, f"{other}_apart", "own", other, "bits", ("own_sketch", f"{other}_cells"))
+        bits = f"{other}_deal"
+        compared = compared.withColumn(bits, F.greatest("bits", f"{other}_bits"))
+        for text in ("own", other):
+            again = text_sketch(F.col(text), F.col(bits))
+            known = F.when(F.col(bits) == F.col("bits" if text == "own" else "edited_bits"), F.col(f"{text}_sketch")).otherwise(again) if text != "next" else again
+            compared = compared.withColumn(f"{other}_cells_{text}", known)
+        compared = with_differences(compared, f"{other}_apart", "own", other, bits, (f"{other}_cells_own", f"{other}_cells_{other}"))
     near = lambda other: likeness(F.col(f"{other}_apart"), F.col("own"), F.col(other))
     return compared.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own_sketch")).alias("fingerprint"),

@@ -26,6 +26,24 @@ def test_differences_are_recovered_exactly(spark):
     assert all(r.found == r.wanted for r in found)
 
 
+def test_short_text_before_a_long_one_is_unlike_it(spark, tmp_path):
+    lines = lambda name, n: "\n".join(f"{name} {x}" for x in range(n))
+    rows = [(1, lines("short", 3)), (2, lines("long", 4000)), (3, lines("other", 3) + "\n" + lines("long", 4000))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.near_next for r in sketches.version_fingerprints(spark, str(tmp_path)).collect()}
+    assert got[1] == 0 and got[3] == 0 and abs(got[2] - (1 - 3 / 8003)) < 1e-9
+
+
+def test_lists_are_compared_where_sketches_stay_full(spark):
+    own, other = F.sequence(F.lit(1), F.lit(20)), F.sequence(F.lit(11), F.lit(6000))
+    digests = lambda numbers: sketches.paragraph_digests(F.array_join(F.transform(numbers, lambda x: x.cast("string")), "\n"))
+    dealt = spark.range(1).select(digests(own).alias("own"), digests(other).alias("other"), F.lit(0).alias("bits")).select(
+        "*", *[sketches.text_sketch(F.col(k), F.col("bits")).alias(f"{k}_cells") for k in ("own", "other")]
+    )
+    row = sketches.with_differences(dealt, "apart", "own", "other", "bits", ("own_cells", "other_cells")).first()
+    assert set(row.apart[0]) == set(row.own) ^ set(row.other)
+
+
 def test_versions_follow_ascending_ids(spark, tmp_path):
     rng = random.Random(3)
     text = lambda: " ".join(rng.choice("abcdefgh") * rng.randint(1, 9) for _ in range(rng.randint(0, 80)))
