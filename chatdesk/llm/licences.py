@@ -21,9 +21,24 @@ HINTS = (
     "advertising materials", "as is", "cc0", "cc by", "cc-by", "gpl", "creative commons",
 )
 
+# An SPDX tag with its expression.
+SPDX = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[a-z0-9][a-z0-9.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[a-z0-9][a-z0-9.+-]*\)*)*)"
+
+# Licences by the names that SPDX expressions give them, over lower-case words and digits.
+SPDX_NAMES = {
+    "Apache-2.0": "apache 2 0", "MIT": "mit", "ISC": "isc", "BSD-2-Clause": "bsd 2 clause", "BSD-3-Clause": "bsd 3 clause",
+    "BSD-4-Clause": "bsd 4 clause", "AGPL-3.0": "agpl 3 0( only| or later)?", "LGPL-3.0": "lgpl 3 0( only| or later)?",
+    "LGPL-2.1": "lgpl 2 1( only| or later)?", "GPL-3.0": "gpl 3 0( only| or later)?", "GPL-2.0": "gpl 2 0( only| or later)?",
+    "MPL-2.0": "mpl 2 0", "CC0-1.0": "cc0 1 0", "CC-BY-NC-SA": r"cc by nc sa \d \d", "CC-BY-NC-ND": r"cc by nc nd \d \d",
+    "CC-BY-NC": r"cc by nc \d \d", "CC-BY-SA": r"cc by sa \d \d", "CC-BY-ND": r"cc by nd \d \d", "CC-BY": r"cc by \d \d",
+    "Unlicense": "unlicense",
+}
+
 # Sentences of well-known licences and notices: identifier and pattern, over lower-case words and digits.
+# Of patterns that match the same words the first counts; words matched as `kept` are left for the others.
 SENTENCES = {
-    "spdx": r"^spdx license identifier ",
+    **{f"spdx-{name.lower()}": f"^spdx {words}$" for name, words in SPDX_NAMES.items()},
+    "spdx": r"^spdx .*",
     "apache-2-named": r"\bapache licen[sc]e (version )?2( 0)?\b",
     "apache-2-compliance": r"you may not use this (file|work) except in compliance with the licen[sc]e",
     "apache-2-copy": r"you may obtain a copy of the licen[sc]e at",
@@ -45,10 +60,10 @@ SENTENCES = {
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software must display",
-    "bsd-endorse": r"neither the name of .* may be used to endorse or promote products",
+    "bsd-endorse": r"neither the name of (?<kept>.*) may be used to endorse or promote products",
     "bsd-named": r"\b(the )?(new |modified |simplified )?(2 clause |3 clause )?bsd licen[sc]e\b",
-    "as-is": r"(this |the )?software is provided .*as is\b",
-    "no-liability": r"in no event shall .* be liable",
+    "as-is": r"(this |the )?software is provided (?<kept>.*)as is\b",
+    "no-liability": r"in no event shall (?<kept>.*) be liable",
     "cc0-named": r"\bcc0\b",
     "cc-by-nc-sa-named": r"\b(cc by nc sa|creative commons attribution noncommercial sharealike)\b",
     "cc-by-nc-nd-named": r"\b(cc by nc nd|creative commons attribution noncommercial noderivatives)\b",
@@ -57,9 +72,11 @@ SENTENCES = {
     "cc-by-nd-named": r"\b(cc by nd|creative commons attribution noderivatives)\b",
     "cc-by-named": r"\b(cc by|creative commons attribution)\b",
     "unlicense-grant": r"free and unencumbered software released into the public domain",
-    "other-licence": r"\b(licen[sc]ed|released|distributed|available) under\b",
 }
 
+# A sentence without any of these may still name a licence.
+OTHER = r"\b(licen[sc]ed|released|distributed|available) under\b"
+
 # Licences and the sentences that state them, in order; a name ending in ? may be missing.
 RULES = [
     ("BSD-4-Clause", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorse as-is? no-liability?"),
@@ -84,25 +101,34 @@ RULES = [
     ("CC-BY-ND", "cc-by-nd-named"),
     ("CC-BY", "cc-by-named"),
     ("Unlicense", "unlicense-grant"),
+    *[(name, f"spdx-{name.lower()}") for name in SPDX_NAMES],
 ]
 
 
 def licence_sentences(text: Column) -> Column:
-    """Identifiers of the licence sentences in a text, in order.
+    """Identifiers of the licence sentences in a text, in order; a sentence gives each that it matches once.
 
-    A sentence ends with a stop, colon or semicolon before white space, or at an empty line.
+    A sentence ends with a stop, colon or semicolon before white space, or at an
+    empty line.  Each licence of an SPDX tag is a sentence of its own.
     """
 
     def identify(sentence: Column) -> Column:
-        words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-        return F.transform(F.array(words), lambda w: F.coalesce(
-            *[F.when(w.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()]
-        ))[0]
-
+        marked = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+        for k, pattern in enumerate(SENTENCES.values()):
+            marked = F.regexp_replace(marked, pattern, f" ={k}= " + "${kept} " * ("?<kept>" in pattern))
+        return F.transform(F.array(marked), lambda m: F.when(
+            m.contains("="), F.transform(F.array_distinct(F.regexp_extract_all(m, F.lit("=([0-9]+)="), 1)), lambda k: names[k.cast("int")])
+        ).when(m.rlike(OTHER), F.array(F.lit("other-licence"))).otherwise(none))[0]
+
+    names, none = F.array(*[F.lit(name) for name in SENTENCES]), F.array().cast("array<string>")
     low = F.lower(text)
     hinted = reduce(lambda a, b: a | b, [low.contains(hint) for hint in HINTS])
-    names = F.transform(F.split(text, r"(?<=[.;:])\s+|\n\s*\n"), identify)
-    return F.when(hinted, F.filter(names, lambda name: name.isNotNull())).otherwise(F.array().cast("array<string>"))
+    tagged = F.when(low.contains("spdx-license-identifier:"), F.regexp_replace(text, SPDX, "\n\nspdx-tag $1\n\n")).otherwise(text)
+    sentences = F.flatten(F.transform(F.split(tagged, r"(?<=[.;:])\s+|\n\s*\n"), lambda s: F.when(
+        s.startswith("spdx-tag "),
+        F.transform(F.split(F.substring(s, 10, 1 << 30), r"(?i)\s+(?:AND|OR|WITH)\s+"), lambda name: F.concat(F.lit("spdx "), name)),
+    ).otherwise(F.array(s))))
+    return F.when(hinted, F.flatten(F.transform(sentences, identify))).otherwise(none)
 
 
 def match_rules(names: Column) -> tuple[Column, Column]:

@@ -25,6 +25,19 @@ def test_recognises_texts_and_notices(spark):
     assert scan_licences(docs.limit(0)).collect() == []
 
 
+def test_reads_tags_and_every_licence_of_a_sentence(spark):
+    tag = "SPDX-License-Identifier:"
+    cases = {
+        **{f"# {tag} {name}\nimport os": [name] for name in ("MIT", "Apache-2.0", "BSD-3-Clause", "MPL-2.0", "ISC")},
+        f"/* {tag} (GPL-2.0-or-later OR MIT) */\nint x;": ["GPL-2.0", "MIT"], f"{tag} CC-BY-SA-4.0": ["CC-BY-SA"],
+        f"// {tag} MIT\n{MIT}": ["MIT", "MIT"], f"{tag} Own-1.0": [],
+        "It is licensed under the MIT License or the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "Under the Apache License, Version 2.0 or the MIT License": ["Apache-2.0", "MIT"],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in scan_licences(docs).collect()} == dict(enumerate(cases.values()))
+
+
 def test_identifiers_outside_rules_are_reported(spark):
     docs = spark.createDataFrame([(1, "Released under a licence of our own. The above copyright notice and this permission notice shall be included in all copies.")], "doc_id long, text string")
     row = scan_licences(docs).first()
