@@ -35,9 +35,9 @@ HEAD, TAIL = 12, 4
 POLYNOMIAL, MASK = 0x82F63B78, 0xA282EAD8
 BLOCK = 512
 READ_BYTES = 8_000_000
-# A blank with printed characters on both sides: no token of a byte-level vocabulary reaches across it.
-BREAK = re.compile(r" (?<=\S )(?=\S)")
-MOST_KNOWN = 1 << 21
+# Bytes that may begin a blank outside ASCII in UTF-8 text.
+WIDE_BLANKS = (0xC2, 0xE1, 0xE2, 0xE3)
+MOST_KNOWN = 1 << 22
 
 
 @cache
@@ -86,12 +86,29 @@ def masked_checksums(parts: list[bytes]) -> np.ndarray:
     return (state >> 15 | state << 17) + np.uint32(MASK)
 
 
+def _stretches(raw: np.ndarray) -> np.ndarray:
+    """Places that no token of a byte-level vocabulary reaches across.
+
+    These are single blanks between printed characters and marks that follow an
+    ASCII letter.  Places next to what may be a blank outside ASCII are left out.
+    """
+    blank, wide, mark, letter = np.zeros((4, 256), bool)
+    blank[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
+    wide[list(WIDE_BLANKS)] = True
+    mark[list(b".,;:!?")] = True
+    letter[65:91] = letter[97:123] = True
+    at = np.flatnonzero(raw[:-1] == 32)
+    before, after = raw[at - 1], raw[at + 1]
+    single = at[~(blank[before] | blank[after] | wide[after] | wide[raw[at - 2]] | wide[raw[at - 3]])]
+    return np.concatenate([single, np.flatnonzero(mark[raw[1:]] & letter[raw[:-1]]) + 1])
+
+
 class Tokens:
     """Ids of many texts, from a tokenizer of the tokenizers library.
 
-    With a byte-level vocabulary, stretches between single blanks are encoded
-    once and remembered, as most of them are frequent words.  Other tokenizers
-    get whole texts.  Strings of special tokens in a text are ordinary text.
+    With a byte-level vocabulary, the stretches between single blanks are encoded
+    once and remembered until there are `MOST_KNOWN` ids of them, as most are
+    words that come again.  Other tokenizers get whole texts.  Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, spec: str) -> None:
@@ -102,36 +119,61 @@ class Tokens:
         self.tokenizer.encode_special_tokens = True
         steps = json.loads(spec)
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        self.by_word = not steps["normalizer"] and plain.items() <= (steps["pre_tokenizer"] or {}).items()
+        self.line_end = self._encode(["\n"])[0]
+        self.by_word = (
+            not steps["normalizer"] and plain.items() <= (steps["pre_tokenizer"] or {}).items() and len(self.line_end) == 1
+        )
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str | tuple[str], int] = {}
-        self.ids, self.ends = [np.zeros(0, np.uint32)], [0]
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new stretches; plain words are encoded together, one a line."""
+        bare = [w[1:] if w[:1] == " " else w for w in words]
+        plain = [w for w, b in zip(words, bare) if b and "\n" not in b and b == b.strip()]
+        other = [w for w, b in zip(words, bare) if not b or "\n" in b or b != b.strip()]
+        lines = np.array(self._encode(["\n".join([*plain, ""])])[0], np.uint32)
+        stops = np.flatnonzero(lines == self.line_end[0])
+        found = self._encode(other)
+        sizes = [*np.diff(stops, prepend=-1) - 1, *map(len, found)]
+        self.known.update(zip(plain + other, range(len(self.known), len(self.known) + len(sizes))))
+        self.ids = np.concatenate([self.ids, np.delete(lines, stops), *(np.array(f, np.uint32) for f in found)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(ids, np.uint32) for ids in self._encode(texts)]
-        if self.ends[-1] > MOST_KNOWN:
+        if len(self.ids) > MOST_KNOWN:
             self._forget()
-        # The first stretch of a text has no blank before it.
-        split = [BREAK.split(t) for t in texts]
-        words = [w for first, *rest in split for w in ((first,), *rest)]
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for word, ids in zip(new, self._encode([w[0] if isinstance(w, tuple) else " " + w for w in new])):
-            self.known[word] = len(self.ends) - 1
-            self.ids.append(np.array(ids, np.uint32))
-            self.ends.append(self.ends[-1] + len(ids))
-        self.ids = [np.concatenate(self.ids)]
-        ends = np.array(self.ends)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = ends[at + 1] - ends[at]
-        stop = np.cumsum(sizes)
-        ids = self.ids[0][np.arange(stop[-1]) + np.repeat(ends[at] - (stop - sizes), sizes)]
-        return np.split(ids, stop[np.cumsum([len(s) for s in split]) - 1][:-1])
+        encoded = [t.encode() for t in texts]
+        raw = b"".join(encoded)
+        limits = np.cumsum([0, *map(len, encoded)])
+        cut = np.zeros(len(raw) + 1, bool)
+        cut[_stretches(np.frombuffer(raw, np.uint8))] = True
+        cut[limits] = True
+        cuts = np.flatnonzero(cut)
+        stretches = pa.Array.from_buffers(
+            pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(raw)]
+        ).dictionary_encode()
+        words = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[stretches.indices.to_numpy()]
+        sizes = self.ends[at + 1] - self.ends[at]
+        stop = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(stop[-1]) + np.repeat(self.ends[at] - stop[:-1], sizes)]
+        return np.split(ids, stop[np.searchsorted(cuts, limits[1:-1])])
+
+
+@cache
+def tokens_of(spec: str) -> Tokens:
+    """The tokenizer of this worker, which keeps what it knows from task to task."""
+    return Tokens(spec)
 
 
 def _place(folder: str) -> tuple[FileSystem, str]:
@@ -159,7 +201,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         first = 0
         for batch in batches:
             if out is None:
-                tokens = Tokens(spec)
+                tokens = tokens_of(spec)
                 width = 2 if max(tokens.tokenizer.get_vocab_size() - 1, *end, 0) < 1 << 16 else 4
                 store, path = _place(f"{folder}/data")
                 store.create_dir(path)
