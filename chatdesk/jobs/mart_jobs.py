@@ -10,6 +10,7 @@ from chatdesk.plans import mart as M
 from chatdesk.plans import refresh as R
 from chatdesk.plans.quality import daily_profile as profile_of
 from chatdesk.plans.quality import validate
+from chatdesk.plans.repair import repair_days
 from chatdesk.sources.mart_store import read_mart, scan_mart as scan_stored, write_days
 from chatdesk.sources.storage import fresh_folder
 from chatdesk.sources.tables import shift_day
@@ -115,3 +116,16 @@ def backfill_days(
     )
 
 
+def repair_mart_days(
+    spark: SparkSession, data_dir: str, path: str, first: str | None = None, last: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """Bring days `first` to `last` (default: every chat day) of the mart at `path`
+    up to what was filed until `as_of` (default: the last day filed), and return them."""
+    t = inputs(spark, data_dir)
+    first, last = window(first, last, t.chats)
+    as_of = as_of or max(last, window(None, None, t.orders, t.bot_events)[1])
+    repair_days(spark, t, path, first, last, as_of)
+    return scan_stored(spark, path, first, last).select(
+        "dt", "user_id", "session_id", "assigned_at", "tab_id", "tags", "node", "order_status", "order_stage",
+        "breach", "breach_time",
+    )

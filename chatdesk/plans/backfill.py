@@ -52,19 +52,33 @@ def backfill_rows(
         "_w", F.when(F.col("dt") < hi, F.col("dt")).otherwise(F.lit(last_start))
     )
 
-    # Bot events copied into each window [w, w + 1] they fall in; the previous
-    # step is looked for per (user, window).  NULL users stay one group.
+    # Bot events copied into each window [w, w + 1] they fall in.
     copies = scan_days(bot_events, lo, hi).withColumn(
         "_w", F.explode(F.array(_day_shift(F.col("dt"), -1), F.col("dt")))
     ).where(F.col("_w").between(F.lit(lo), F.lit(last_start)))
-    per_window_user = copies.withColumn(
+    order_rows = scan_days(orders, shift_day(lo, -cfg.lookback_days), hi)
+    return rows_of_windows(kept, copies, order_rows, tab_meta, _day_shift(F.col("_w"), 1), cfg)
+
+
+def rows_of_windows(
+    chats: DataFrame, bot_events: DataFrame, orders: DataFrame, tab_meta: DataFrame, until: Column, cfg: C.JobConfig
+) -> DataFrame:
+    """Mart rows of chats that each belong to a window of their own.
+
+    `_w` is the window's first day, in the chats and in the bot events, which
+    repeat for every window they fall in; `until` is its last day, told from
+    `_w`.  A bot step only follows steps of its own window, and orders count
+    from the lookback before the window to its end.
+    """
+    # NULL users stay one group.
+    per_window_user = bot_events.withColumn(
         "user_id", _with_window(F.coalesce(F.col("user_id").cast("string"), F.lit("none")))
     )
     steps = filter_intents(previous_node(per_window_user))
     intents = steps.select(_with_window(F.col("tab_id")).alias("_tw"), "node", "created_at")
 
     with_tags = asof_join(
-        kept,
+        chats,
         "tab_id",
         [AsOf(tag_entries(tab_meta, cfg), "added_on", "label", "resolved_at", "tags")],
     ).withColumn("_tw", _with_window(F.col("tab_id")))
@@ -76,14 +90,13 @@ def backfill_rows(
         .distinct()
     )
 
-    order_rows = scan_days(orders, shift_day(lo, -cfg.lookback_days), hi)
-    side = order_columns(order_rows, cfg, F.col("dt").alias("_odt")).withColumnRenamed("tab_id", "_otab")
-    keyed = looked_up.where(F.col("tab_id").isNotNull())
+    side = order_columns(orders, cfg, F.col("dt").alias("_odt")).withColumnRenamed("tab_id", "_otab")
+    keyed = looked_up.where(F.col("tab_id").isNotNull()).withColumn("_until", until)
     in_lookback = (
         (keyed["tab_id"] == side["_otab"])
         & (side["_odt"] >= _day_shift(keyed["_w"], -cfg.lookback_days))
-        & (side["_odt"] <= _day_shift(keyed["_w"], 1))
+        & (side["_odt"] <= keyed["_until"])
     )
-    joined = keyed.join(side, in_lookback, "left").drop("_otab", "_odt")
+    joined = keyed.join(side, in_lookback, "left").drop("_otab", "_odt", "_until")
     rows = joined.unionByName(looked_up.where(F.col("tab_id").isNull()), allowMissingColumns=True).drop("_w")
     return mart_projection(rows, cfg)
