@@ -335,13 +335,17 @@ def hourly_chat_load(spark: SparkSession, data_dir: str, start: str | None = Non
     )
 
 
-def bot_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Each signed-in user's bot steps grouped into sessions split by inactivity."""
-    events = inputs(spark, data_dir).bot_events
-    steps = events.where(
+def user_sessions(bot_events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Distinct bot steps of signed-in users with the start of the session they belong to."""
+    steps = bot_events.where(
         F.col("user_id").isNotNull() & (F.col("user_id") != 0) & F.col("created_at").isNotNull()
     ).distinct()
-    sessions = sessionize(steps, "user_id", "created_at", gap_minutes * 60)
+    return sessionize(steps, "user_id", "created_at", gap_minutes * 60)
+
+
+def bot_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each signed-in user's bot steps grouped into sessions split by inactivity."""
+    sessions = user_sessions(inputs(spark, data_dir).bot_events, gap_minutes)
     agent = F.col("node").isin(C.CHAT_WITH_US, C.ANOTHER_ISSUE_NODE)
     return sessions.groupBy("user_id", "session_start").agg(
         F.max("created_at").alias("session_end"),
