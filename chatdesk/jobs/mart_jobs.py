@@ -59,10 +59,9 @@ def scan_mart(spark: SparkSession, data_dir: str, start: str | None = None, end:
 
 
 def conform_schema(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Mart rows in the transformation's own column order (computation time
-    first), bound by name into the declared schema."""
-    rows = mart_rows(spark, data_dir, start, end)
-    raw = rows.select("row_computed_at", *[c for c in rows.columns if c != "row_computed_at"])
+    """Mart rows as the rules leave them, bound by name into the declared schema."""
+    t, (start, end) = _mart_window(spark, data_dir, start, end)
+    raw = M.unconformed_rows(t.chats, t.orders, t.tab_meta, t.bot_events, start, end)
     return M.conform(raw).select(
         "user_id", "row_computed_at", "session_id", "fe_assigned_flag", "user_paid_amount", "breach_time", "dt"
     )

@@ -31,7 +31,7 @@ WHERE res_id IS NOT NULL AND picked2 IS NOT NULL AND est_pickup IS NOT NULL GROU
 
 ACCEPTANCE_AT_LANDING_DAILY = with_mart("""
 SELECT dt, count(*) AS n_rows, avg(order_acceptance_flag) AS accepted_share, avg(fe_assigned_flag) AS rider_share
-FROM mart WHERE driver_partner IS NOT NULL GROUP BY dt""")
+FROM mart WHERE order_acceptance_flag IS NOT NULL GROUP BY dt""")
 
 VALUE_BUCKET_CONTACTS = with_mart("""
 SELECT order_value_bucket, count(*) AS n_rows, count(DISTINCT tab_id) AS n_orders, avg(user_paid_amount) AS avg_paid
@@ -110,9 +110,6 @@ SELECT p.city_name, p.day, p.n_orders, coalesce(c.n_chats, 0) AS n_chats,
        100.0 * coalesce(c.n_chats, 0) / p.n_orders AS chats_per_100
 FROM per_order p LEFT JOIN per_chat c ON c.city_name = p.city_name AND c.day = p.day"""
 
-KARMA_MIX_DAILY = with_mart(f"""
-SELECT dt, karma_score, count(*) AS n_rows, {_CHATS} AS n_chats FROM mart GROUP BY ALL""")
-
 AGENT_DAILY_STATS = with_mart("""
 SELECT dt, agent_id, count(*) AS n_chats, avg(aht) AS avg_aht, count(rated_at) AS n_rated,
        avg(CASE WHEN trim(csat) IN ('1', '2', '3', '4', '5') THEN CAST(trim(csat) AS INTEGER) END) AS avg_csat

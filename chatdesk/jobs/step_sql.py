@@ -62,6 +62,6 @@ PREVIOUS_NODE = with_bot_steps(
     "SELECT tab_id, user_id, node, user_selected_option, created_at, dt, prev_node FROM bot_steps"
 )
 FILTER_INTENTS = with_bot_steps("SELECT tab_id, node, created_at FROM bot_intents")
+# Without the customer and fleet classes, which tests check by worked cases.
 ENRICH_ORDERS = with_mart("""
-SELECT session_id, assigned_at, tab_id, dt, order_status, karma_score, ps_segment, driver_partner,
-       fe_assigned_flag, order_acceptance_flag FROM mart""")
+SELECT session_id, assigned_at, tab_id, dt, order_status, fe_assigned_flag, order_acceptance_flag FROM mart""")

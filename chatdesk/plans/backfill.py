@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chatdesk import config as C
 from chatdesk.operators import AsOf, asof_join
 from chatdesk.plans.intents import filter_intents, previous_node
-from chatdesk.plans.mart import chats_in_window, mart_projection, order_columns, tag_entries
+from chatdesk.plans.mart import chats_in_window, conform, derive_columns, order_columns, tag_entries
 from chatdesk.sources.tables import day_range, scan_days, shift_day
 
 
@@ -99,4 +99,4 @@ def rows_of_windows(
     )
     joined = keyed.join(side, in_lookback, "left").drop("_otab", "_odt", "_until")
     rows = joined.unionByName(looked_up.where(F.col("tab_id").isNull()), allowMissingColumns=True).drop("_w")
-    return mart_projection(rows, cfg)
+    return conform(derive_columns(rows, cfg))

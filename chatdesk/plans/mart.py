@@ -111,21 +111,18 @@ def attach_orders(chats: DataFrame, orders: DataFrame, cfg: C.JobConfig = C.DEFA
     return classify_chat_orders(joined, cfg.values)
 
 
-def conform(df: DataFrame, computed_at: datetime | None = None) -> DataFrame:
-    """The 56 declared columns, by name, in declared order and types."""
-    stamp = F.lit(computed_at).cast("timestamp_ntz") if computed_at else F.localtimestamp()
-    if "row_computed_at" not in df.columns:
-        df = df.withColumn("row_computed_at", stamp)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART.fields])
+def conform(rows: DataFrame) -> DataFrame:
+    """The 56 declared columns, by name, in declared order and types; others are left out."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART.fields])
 
 
-def mart_projection(
+def derive_columns(
     joined: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB, computed_at: datetime | None = None
 ) -> DataFrame:
-    """Derived columns and the declared 56-column shape, in three projections.
+    """Joined chats and orders with all mart columns, in no set order or type.
 
     Classification, stage and breach come first, breach seconds next (they
-    read the breach), then the typed output with the delay band.
+    read the breach), then the delay band and the time of computation.
     """
     derived = classification_columns(cfg.values)
     derived["order_stage"] = order_stage(F.col("assigned_at"), cfg.orders)
@@ -133,16 +130,14 @@ def mart_projection(
     first = joined.select("*", *[col.alias(name) for name, col in derived.items()])
     second = first.select("*", breach_seconds(cfg.orders).alias("breach_seconds"))
     stamp = F.lit(computed_at).cast("timestamp_ntz") if computed_at else F.localtimestamp()
-    final = {
-        "row_computed_at": stamp,
-        "breach_time": duration_band(F.col("breach_seconds"), cfg.delays.step_s, cfg.delays.bands),
-    }
     return second.select(
-        *[final.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in MART.fields]
+        stamp.alias("row_computed_at"),
+        "*",
+        duration_band(F.col("breach_seconds"), cfg.delays.step_s, cfg.delays.bands).alias("breach_time"),
     )
 
 
-def mart_rows(
+def unconformed_rows(
     chats: DataFrame,
     orders: DataFrame,
     tab_meta: DataFrame,
@@ -153,7 +148,7 @@ def mart_rows(
     *,
     computed_at: datetime | None = None,
 ) -> DataFrame:
-    """Mart rows of [start, end] in declared columns, not sorted."""
+    """Mart rows of [start, end] as the rules leave them: helper columns included, not sorted."""
     kept = chats_in_window(chats, start, end, cfg)
     tags = tag_entries(tab_meta, cfg)
     keyed = kept.where(F.col("tab_id").isNotNull())
@@ -174,7 +169,22 @@ def mart_rows(
         keep_null_keys=False,
     ).distinct()
     joined = looked_up.join(order_side(orders, start, end, cfg, chat_keys), "tab_id", "left")
-    return mart_projection(joined.unionByName(unkeyed, allowMissingColumns=True), cfg, computed_at)
+    return derive_columns(joined.unionByName(unkeyed, allowMissingColumns=True), cfg, computed_at)
+
+
+def mart_rows(
+    chats: DataFrame,
+    orders: DataFrame,
+    tab_meta: DataFrame,
+    bot_events: DataFrame,
+    start: str,
+    end: str,
+    cfg: C.JobConfig = C.DEFAULT_JOB,
+    *,
+    computed_at: datetime | None = None,
+) -> DataFrame:
+    """Mart rows of [start, end] in declared columns, not sorted."""
+    return conform(unconformed_rows(chats, orders, tab_meta, bot_events, start, end, cfg, computed_at=computed_at))
 
 
 def build_mart(

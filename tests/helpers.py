@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, bool):
@@ -47,12 +47,25 @@ def sql_bag(con, sql: str, cols=None) -> Counter:
     return bag(rel.fetchall())
 
 
-def assert_same(left: Counter, right: Counter, what: str = "") -> None:
-    if left == right:
-        return
-    only_left = left - right
-    only_right = right - left
-    raise AssertionError(
-        f"{what}: {sum(only_left.values())} rows only in Spark, {sum(only_right.values())} only in SQL;"
-        f" e.g. {list(only_left)[:2]} vs {list(only_right)[:2]}"
+def _alike(a: tuple, b: tuple) -> bool:
+    """Equal rows, but for the last digits of floating-point numbers."""
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float) else x == y
+        for x, y in zip(a, b)
     )
+
+
+def assert_same(left: Counter, right: Counter, what: str = "") -> None:
+    """Fail unless both hold the same rows equally often."""
+    text = lambda row: [str(v) for v in row if not isinstance(v, float)] + [f"{v:.6g}" for v in row if isinstance(v, float)]
+    only_left, only_right = (sorted((a - b).elements(), key=text) for a, b in ((left, right), (right, left)))
+    for row in list(only_left):
+        match = next((other for other in only_right if _alike(row, other)), None)
+        if match is not None:
+            only_left.remove(row)
+            only_right.remove(match)
+    if only_left or only_right:
+        raise AssertionError(
+            f"{what}: {len(only_left)} rows only in Spark, {len(only_right)} only in SQL;"
+            f" e.g. {only_left[:2]} vs {only_right[:2]}"
+        )
