@@ -4,9 +4,12 @@ For a random order of all five-word shingles, every stretch of text has a
 smallest shingle.  The stretches that share it form one compact window: the
 node of a Cartesian tree over the text, from the last smaller shingle before to
 the next smaller one after.  So few windows stand for all stretches of at least
-50 words.  A passage that two documents share has the same smallest shingle in
-both, in every order; windows of two documents that meet in enough orders are
-candidates, whose words are then compared.
+50 words.  Where windows of two orders overlap in such a stretch, their two
+smallest shingles are its signature.  A passage that two documents share has the
+same signatures in both; a phrase has them only if it holds both shingles.
+
+Only signatures and ids are shuffled.  A document is then compared, word by word,
+with the first document that has one of its signatures and with the one before.
 """
 
 from __future__ import annotations
@@ -20,11 +23,9 @@ from pyspark.sql import functions as F
 
 from chatdesk.llm.tables import read
 from chatdesk.llm.words import blocks, mix, shingles, split_words
-from chatdesk.sources.storage import checkpoint_root, fresh_folder
 
 WIDTH = 5
-ORDERS = 4
-ENOUGH = 2
+PAIRS_OF_ORDERS = 2
 WORDS = 50
 EDIT_GAP = 2 * WIDTH
 
@@ -71,9 +72,29 @@ def compact_windows(hashes: np.ndarray, rows: np.ndarray, least: int) -> np.ndar
     return np.stack([centre, left, right], 1)[~again]
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """The compact windows of every document in each order; places count shingles."""
-    names = ["key", "doc_id", "turn", "centre", "left", "right"]
+def signatures(shingles: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and signature of every stretch of `WORDS` words, once for each pair of overlapping windows.
+
+    There are `PAIRS_OF_ORDERS` independent pairs of orders.
+    """
+    least = WORDS - WIDTH + 1
+    for turn in range(PAIRS_OF_ORDERS):
+        sides = []
+        begins = np.zeros(len(shingles) + 1, bool)
+        for order in (mix(shingles + np.uint64(2 * turn + k + 1)) for k in range(2)):
+            centre, left, _ = compact_windows(order, rows, least).T
+            # A window stands for the stretches that begin from here on.
+            first = np.maximum(left, centre - least + 1)
+            begins[first] = True
+            sides.append((first, order[centre]))
+        at = np.flatnonzero(begins)
+        if len(at):
+            a, b = (values[np.searchsorted(first, at, "right") - 1] for first, values in sides)
+            yield rows[at], mix(a + mix(b + np.uint64(turn)))
+
+
+def _signed(docs: DataFrame) -> DataFrame:
+    """The signatures of every document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,18 +102,10 @@ def _windows(docs: DataFrame) -> DataFrame:
             for first, texts in blocks(batch["text"].to_pylist()):
                 words = split_words(texts)
                 found, at = shingles(words, WIDTH, len(texts))
-                rows = words.row[at]
-                start = np.searchsorted(rows, np.arange(len(texts)))
-                for turn in range(ORDERS):
-                    order = mix(found + np.uint64(turn + 1))
-                    windows = compact_windows(order, rows, WORDS - WIDTH + 1)
-                    own = rows[windows[:, 0]]
-                    places = (windows - start[own][:, None]).astype(np.int32)
-                    yield pa.record_batch(
-                        [order[windows[:, 0]].view(np.int64), ids[first + own], np.full(len(own), turn, np.int32), *places.T.copy()], names
-                    )
+                for rows, keys in signatures(found, words.row[at]):
+                    yield pa.record_batch([keys.view(np.int64), ids[first + rows]], ["key", "doc_id"])
 
-    return docs.mapInArrow(find, "key long, doc_id long, turn int, centre int, left int, right int")
+    return docs.mapInArrow(find, "key long, doc_id long")
 
 
 def _follow(at: np.ndarray, places: np.ndarray, own: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
@@ -120,25 +133,19 @@ def _follow(at: np.ndarray, places: np.ndarray, own: np.ndarray, other: np.ndarr
     return (at + offsets)[::step]
 
 
-def shared_runs(meets: np.ndarray, own: np.ndarray, other: np.ndarray, least: float) -> list[tuple[int, int, int, int, float]]:
+def shared_runs(own: np.ndarray, other: np.ndarray, least: float) -> list[tuple[int, int, int, int, float]]:
     """Passages of one text found in another: first and last shingle in either, and similarity.
 
-    `meets` has a row per pair of windows: turn, then centre, left and right in
-    both texts.  Only stretches where windows meet in `ENOUGH` orders are looked
-    at.  A run of shared shingles may be broken by edits of a word or two.  One
-    that isn't found as a whole is cut where it goes on elsewhere in the other
-    text, and each part is judged by itself.
+    A run of shared shingles may be broken by edits of a word or two.  One that
+    isn't found as a whole is cut where it goes on elsewhere in the other text, and
+    each part is judged by itself.
     """
-    before = np.minimum(meets[:, 1] - meets[:, 2], meets[:, 4] - meets[:, 5])
-    after = np.minimum(meets[:, 3] - meets[:, 1], meets[:, 6] - meets[:, 4])
-    cover = np.zeros((ORDERS, len(own) + 1), np.int32)
-    np.add.at(cover, (meets[:, 0], meets[:, 1] - before), 1)
-    np.add.at(cover, (meets[:, 0], meets[:, 1] + after + 1), -1)
-    met = (np.cumsum(cover, 1)[:, :-1] > 0).sum(0) >= ENOUGH
+    if not len(own) or not len(other):
+        return []
     order = np.argsort(other, kind="stable")
     place = np.searchsorted(other[order], own)
     there = order[np.minimum(place, len(order) - 1)]
-    at = np.flatnonzero(met & (other[there] == own))
+    at = np.flatnonzero(other[there] == own)
 
     def judge(run: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int, int, float]]:
         if not len(run) or run[-1] - run[0] + WIDTH < WORDS:
@@ -171,29 +178,21 @@ def shared_runs(meets: np.ndarray, own: np.ndarray, other: np.ndarray, least: fl
 def repeated_passages(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per passage of at least 50 words that an earlier document has too.
 
-    Columns: doc_id, start and end in code points, first_id (the document with
-    the smallest id that has the passage), first_start, first_end and
-    similarity, the Jaccard similarity of the five-word shingles.  Null and
+    Columns: doc_id, start and end in code points, first_id (an earlier document
+    that has the passage), first_start, first_end and similarity, the Jaccard
+    similarity of the five-word shingles.  Null and
     short texts have no passages; rows without an id are left out, and rows that
     share an id count as one document, of which the first text by order is read.
     Repeats within one document are not reported.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    place = F.struct("doc_id", "centre", "left", "right")
-    same = Window.partitionBy("key")
-    meets = (
-        _windows(docs).withColumn("first", F.min(place).over(same)).where("doc_id != first.doc_id")
-        .groupBy("doc_id", F.col("first.doc_id").alias("first_id"))
-        .agg(F.flatten(F.collect_list(F.array("turn", "centre", "left", "right", "first.centre", "first.left", "first.right"))).alias("meets"),
-             F.count_distinct("turn").alias("turns"))
-        .where(F.col("turns") >= ENOUGH).drop("turns").checkpoint()
+    same = Window.partitionBy("key").orderBy("doc_id")
+    near = F.array(F.first("doc_id").over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lag("doc_id").over(same))
+    pairs = (
+        _signed(docs).withColumn("near", near).where("near[0] != doc_id")
+        .select("doc_id", F.explode("near").alias("first_id")).where("first_id != doc_id").distinct()
     )
-    involved = fresh_folder(spark, "repeated-passages")
-    ids = meets.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
-    docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")).write.parquet(involved)
-    texts = spark.read.parquet(involved)
+    texts = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
 
     names = ["doc_id", "start", "end", "first_id", "first_start", "first_end", "similarity"]
 
@@ -206,15 +205,14 @@ def repeated_passages(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 if first_id != last:
                     last, known = first_id, _shingled(batch["first_text"][row].as_py())
                 own = _shingled(batch["text"][row].as_py())
-                meets = batch["meets"][row].values.to_numpy().reshape(-1, 7)
-                for a, b, c, d, alike in shared_runs(meets, own[0], known[0], least):
+                for a, b, c, d, alike in shared_runs(own[0], known[0], least):
                     spans = (own[1][a], own[2][b], known[1][c], known[2][d])
                     for name, value in zip(names, (doc_id, *spans[:2], first_id, *spans[2:], alike)):
                         held[name].append(value)
             yield pa.record_batch([pa.array(held[n], pa.float64() if n == "similarity" else pa.int64()) for n in names], names)
 
     firsts = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
-    return meets.join(texts, "doc_id").join(firsts, "first_id").select("doc_id", "first_id", "meets", "text", "first_text").mapInArrow(
+    return pairs.join(texts, "doc_id").join(firsts, "first_id").select("doc_id", "first_id", "text", "first_text").mapInArrow(
         compare, "doc_id long, start long, end long, first_id long, first_start long, first_end long, similarity double"
     )
 

@@ -2,9 +2,9 @@ import random
 
 import numpy as np
 
-from chatdesk.llm.repeated_passages import compact_windows, cut_repeats, repeated_passages
+from chatdesk.llm.repeated_passages import _shingled, compact_windows, cut_repeats, repeated_passages, shared_runs
 
-SCHEMA = "doc_id long, text string, meets string, n_chars long"
+SCHEMA = "doc_id long, text string, key string, n_chars long"
 
 
 def test_windows_match_brute_force():
@@ -69,6 +69,34 @@ def test_finds_passages_next_to_each_other(spark):
         assert not gaps and spans[i] <= set(range(start, start + len(joined)))
 
 
+def test_finds_passages_among_many_shared_phrases(spark):
+    """Made-up texts from 150 phrases of 8 to 30 words that all share; every pair of texts is compared by hand."""
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghijkl") for _ in range(6)) for _ in range(n))
+    phrases = [words(rng.randint(8, 30)) for _ in range(150)]
+    mixed = lambda n: " ".join(p for _ in range(n) for p in (rng.choice(phrases), words(rng.randint(1, 12))))
+    texts = [mixed(12) for _ in range(400)]
+    for _ in range(150):
+        passage = " ".join(rng.sample(phrases, 4))
+        for i in rng.sample(range(400), rng.choice([2, 2, 3])):
+            texts[i] += f" {words(5)} {passage} {words(5)}"
+    sets = [_shingled(t) for t in texts]
+    want = {}
+    for i in range(400):
+        found = set()
+        for j in range(i):
+            for a, b, *_ in shared_runs(sets[i][0], sets[j][0], 0.8):
+                found.update(range(a, b + 1))
+        want[i] = found
+    got = {i: set() for i in range(400)}
+    for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        begins, ends = sets[r.doc_id][1:]
+        got[r.doc_id].update(np.flatnonzero((begins >= r.start) & (ends <= r.end)).tolist())
+    total = sum(map(len, want.values()))
+    recall = sum(len(want[i] & got[i]) for i in want) / total
+    assert total > 5000 and all(got[i] <= want[i] for i in want) and recall >= 0.9, recall
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).collect() == [] and cut_repeats(docs).columns == docs.columns
