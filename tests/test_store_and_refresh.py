@@ -11,7 +11,7 @@ from chatdesk.jobs import mart_jobs
 from chatdesk.plans import refresh as R
 from chatdesk.plans.mart import mart_rows
 from chatdesk.sources.mart_store import read_mart, scan_mart, write_days
-from chatdesk.sources.storage import fresh_folder
+from chatdesk.sources.storage import fresh_folder, scratch_folder
 from chatdesk.schemas import MART
 from chatdesk.sources.tables import read_table
 from tests.helpers import spark_bag
@@ -129,3 +129,10 @@ def test_mart_is_sorted_by_assignment_with_nulls_last(spark, sf0001):
     times = [r["assigned_at"] for r in mart_jobs.build_mart(spark, sf0001).select("assigned_at").collect()]
     known = [t for t in times if t is not None]
     assert known and times == sorted(known) + [None] * (len(times) - len(known))
+
+
+def test_scratch_folders_are_removed(spark):
+    with scratch_folder(spark, "test-scratch") as folder:
+        spark.range(3).write.parquet(folder)
+        assert spark.read.parquet(folder).count() == 3
+    assert not os.path.exists(folder.removeprefix("file:"))
