@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from chatdesk.llm.components import components
 from chatdesk.llm.tables import read
 from chatdesk.llm.words import blocks, mix, shingles, split_words
-from chatdesk.sources.storage import checkpoint_root, fresh_folder
+from chatdesk.sources.storage import checkpoint_root, scratch_folder
 
 WIDTH = 5
 BANDS = 10
@@ -59,9 +59,9 @@ def count_documents(docs: DataFrame, bits: int) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at), pa.array(total[at])], ["entry", "docs"])
 
-    found = docs.select("text").mapInArrow(count, "entry long, docs long").groupBy("entry").agg(F.sum("docs").alias("docs")).toPandas()
+    found = docs.select("text").mapInArrow(count, "entry long, docs long").groupBy("entry").agg(F.sum("docs").alias("docs")).toArrow()
     seen = np.zeros(1 << bits)
-    seen[found["entry"].to_numpy(np.int64)] = found["docs"].to_numpy()
+    seen[found["entry"].to_numpy()] = found["docs"].to_numpy()
     return seen
 
 
@@ -253,15 +253,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     posts = posts.join(shared, "bucket")
     reach = posts.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     posts = posts.join(reach, "doc_id").checkpoint()
-    involved = fresh_folder(spark, "near-duplicates")
-    docs.join(reach.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(involved)
-    texts = spark.read.parquet(involved)
-
     hubs = posts.groupBy("bucket").agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("minus"))).alias("top"))
-    posts = posts.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket")
-    to_hub = posts.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = _linked(to_hub, texts, rarity, least).checkpoint()
-    links = _links_in_parts(posts.where("doc_id != hub").select("bucket", "doc_id"), links, texts, rarity, least)
+    hubbed = posts.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket").where("doc_id != hub")
+    to_hub = hubbed.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    with scratch_folder(spark, "near-duplicates") as involved:
+        docs.join(reach.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(involved)
+        texts = spark.read.parquet(involved)
+        links = _linked(to_hub, texts, rarity, least).checkpoint()
+        links = _links_in_parts(hubbed.select("bucket", "doc_id"), links, texts, rarity, least)
 
     copies = signed.join(originals.select("digest", "first_id"), "digest").select("doc_id", "first_id")
     roots = components(links.unionAll(copies.groupBy("doc_id").agg(F.max("first_id").alias("a"), F.min("first_id").alias("b")).select("a", "b")))
