@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatdesk.llm.components import components
 from chatdesk.llm.tables import read
 from chatdesk.llm.words import blocks, mix, shingles, split_words
+from chatdesk.operators.linked import linked_groups
 from chatdesk.sources.storage import checkpoint_root, scratch_folder
 
 WIDTH = 5
@@ -192,7 +192,7 @@ def _rare_shingles(texts: DataFrame, rarity: np.ndarray, least: float) -> DataFr
 
 def _with_roots(table: DataFrame, links: DataFrame) -> DataFrame:
     """Add the smallest id that links lead to from each row's doc_id."""
-    roots = components(links).distinct().withColumnRenamed("id", "doc_id")
+    roots = linked_groups(links).toDF("doc_id", "root")
     return table.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
@@ -263,11 +263,11 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         links = _links_in_parts(hubbed.select("bucket", "doc_id"), links, texts, rarity, least)
 
     copies = signed.join(originals.select("digest", "first_id"), "digest").select("doc_id", "first_id")
-    roots = components(links.unionAll(copies.groupBy("doc_id").agg(F.max("first_id").alias("a"), F.min("first_id").alias("b")).select("a", "b")))
+    roots = linked_groups(links.unionAll(copies.groupBy("doc_id").agg(F.max("first_id").alias("a"), F.min("first_id").alias("b")).select("a", "b"))).toDF("id", "root")
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     classes = (
         copies.groupBy("doc_id").agg(F.min("first_id").alias("id"))
-        .join(roots.distinct(), "id", "left").join(degree, "id", "left")
+        .join(roots, "id", "left").join(degree, "id", "left")
         .select("doc_id", F.coalesce("root", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     )
     sizes = classes.groupBy("class_id").agg(F.count("*").alias("class_size"))
