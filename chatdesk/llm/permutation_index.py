@@ -72,7 +72,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5) -> D
     Both have vec_id and embedding.  Returns query_id, rank from 1, vec_id and
     score, the cosine; ties go to the smaller vec_id.  Vectors that are null or
     zero, hold a null or non-finite component, or are not as long as most others,
-    take no part, as query or as candidate.  Pivots are the `PIVOTS` vectors with
+    take no part, as query or as candidate.  A row that is stored several times
+    counts once.  Pivots are the `PIVOTS` vectors with
     the smallest hashes; every vector is indexed.
     """
     part = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
@@ -90,7 +91,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5) -> D
     pivots = _unit(_matrix(chosen["embedding"]))
     # Of equal vectors only the smallest ids can be among the nearest; one more in case the query is one of them.
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    known = known.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1).drop("copy")
+    known = (
+        known.withColumn("copy", F.dense_rank().over(same)).withColumn("last", F.lag("vec_id").over(same))
+        .where((F.col("copy") <= count + 1) & ~F.col("last").eqNullSafe(F.col("vec_id"))).drop("copy", "last")
+    )
     blocks = [max(1, math.ceil(n / BLOCK)) for n in (size["count"], asked.count())]
     deal = lambda table, own, other: table.withColumn(f"{own[0]}_block", F.pmod(F.xxhash64("vec_id"), F.lit(own[1]))).withColumn(
         f"{other[0]}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other[1] - 1).cast("long")))

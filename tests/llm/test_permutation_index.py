@@ -44,3 +44,12 @@ def test_recall_on_clustered_vectors(spark):
     got = collect(nearest_vectors(table, table.where("vec_id % 100 = 0")))
     want = brute(rows, range(0, 12_000, 100))
     assert sum(len(set(got[q]) & set(want[q])) for q in want) / (5 * len(want)) >= 0.95
+
+
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(30)]
+    near = (50, [x + 1e-3 for x in rows[0][1]])
+    vectors = spark.createDataFrame(rows + [near] * 8, "vec_id long, embedding array<double>")
+    got = nearest_vectors(vectors, vectors.where("vec_id = 0")).collect()
+    assert [r["rank"] for r in got] == [1, 2, 3, 4, 5] and len({r.vec_id for r in got}) == 5 and got[0].vec_id == 50
