@@ -22,7 +22,7 @@ HINTS = (
 )
 
 # An SPDX tag with its expression.
-SPDX = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[a-z0-9][a-z0-9.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[a-z0-9][a-z0-9.+-]*\)*)*)"
+SPDX = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[a-z0-9][a-z0-9.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[a-z0-9][a-z0-9.+-]*\)*)*+)"
 
 # Licences by the names that SPDX expressions give them, over lower-case words and digits.
 SPDX_NAMES = {
@@ -35,7 +35,8 @@ SPDX_NAMES = {
 }
 
 # Sentences of well-known licences and notices: identifier and pattern, over lower-case words and digits.
-# Of patterns that match the same words the first counts; words matched as `kept` are left for the others.
+# Of patterns that match the same words the first counts; words matched as `KEPT` are left for the others.
+KEPT = "(?<kept>.*)"
 SENTENCES = {
     **{f"spdx-{name.lower()}": f"^spdx {words}$" for name, words in SPDX_NAMES.items()},
     "spdx": r"^spdx .*",
@@ -60,10 +61,10 @@ SENTENCES = {
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software must display",
-    "bsd-endorse": r"neither the name of (?<kept>.*) may be used to endorse or promote products",
+    "bsd-endorse": rf"neither the name of {KEPT} may be used to endorse or promote products",
     "bsd-named": r"\b(the )?(new |modified |simplified )?(2 clause |3 clause )?bsd licen[sc]e\b",
-    "as-is": r"(this |the )?software is provided (?<kept>.*)as is\b",
-    "no-liability": r"in no event shall (?<kept>.*) be liable",
+    "as-is": rf"(this |the )?software is provided {KEPT}as is\b",
+    "no-liability": rf"in no event shall {KEPT} be liable",
     "cc0-named": r"\bcc0\b",
     "cc-by-nc-sa-named": r"\b(cc by nc sa|creative commons attribution noncommercial sharealike)\b",
     "cc-by-nc-nd-named": r"\b(cc by nc nd|creative commons attribution noncommercial noderivatives)\b",
@@ -105,6 +106,19 @@ RULES = [
 ]
 
 
+def _mark(words: Column, number: int, pattern: str) -> Column:
+    """Put a sentence's number in place of the words that match its pattern.
+
+    Where words are kept in between, only the first opening is tried, up to the
+    last closing: if that fails, so do all later ones.  This keeps the time
+    proportional to the length, however often an opening repeats.
+    """
+    if KEPT not in pattern:
+        return F.regexp_replace(words, pattern, f" ={number}= ")
+    opening, closing = pattern.split(KEPT)
+    return F.regexp_replace(words, f"^(?>(?<lead>.*?){opening}){KEPT}{closing}", f"${{lead}} ={number}= ${{kept}} ")
+
+
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the licence sentences in a text, in order; a sentence gives each that it matches once.
 
@@ -115,7 +129,7 @@ def licence_sentences(text: Column) -> Column:
     def identify(sentence: Column) -> Column:
         marked = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
         for k, pattern in enumerate(SENTENCES.values()):
-            marked = F.regexp_replace(marked, pattern, f" ={k}= " + "${kept} " * ("?<kept>" in pattern))
+            marked = _mark(marked, k, pattern)
         return F.transform(F.array(marked), lambda m: F.when(
             m.contains("="), F.transform(F.array_distinct(F.regexp_extract_all(m, F.lit("=([0-9]+)="), 1)), lambda k: names[k.cast("int")])
         ).when(m.rlike(OTHER), F.array(F.lit("other-licence"))).otherwise(none))[0]

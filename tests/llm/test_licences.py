@@ -42,3 +42,13 @@ def test_identifiers_outside_rules_are_reported(spark):
     docs = spark.createDataFrame([(1, "Released under a licence of our own. The above copyright notice and this permission notice shall be included in all copies.")], "doc_id long, text string")
     row = scan_licences(docs).first()
     assert (row.licences, row.unmatched) == ([], ["other-licence", "mit-notice"])
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """A million words of openings without an end, and an SPDX expression of 20,000 terms."""
+    cases = {
+        "in no event shall " * 250_000: [], "be liable " + "neither the name of " * 250_000: [],
+        "software is provided " * 300_000 + "as is": [], "SPDX-License-Identifier: MIT" + " OR MIT" * 20_000: ["MIT"] * 20_001,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in scan_licences(docs).collect()} == dict(enumerate(cases.values()))
