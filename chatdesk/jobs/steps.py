@@ -119,7 +119,7 @@ def _chats_with_lookups(spark, data_dir, start, end, want_tags: bool, want_node:
         lookups.append(AsOf(tags, "added_on", "label", "resolved_at", "tags"))
     if want_node:
         lookups.append(AsOf(M.intent_steps(t.bot_events, start, end), "created_at", "node", "assigned_at", "node"))
-    return asof_join(chats, "tab_id", lookups).distinct()
+    return asof_join(chats, "tab_id", lookups, slice_seconds=None).distinct()
 
 
 def chats_with_tags(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> DataFrame:

@@ -4,8 +4,10 @@ For each left row, take the value of the right row with the same key and the
 greatest timestamp at or before the left row's clock.  A join-then-group plan
 would build every (left, earlier right) pair per key first.  Here both sides
 are unioned, ordered by time within each key, and the last right value is
-carried forward to the left rows (`ordered.carry_last`).  Several lookups on
-the same key share one partitioning, so together they cost one exchange.
+carried forward to the left rows (`ordered.carry_last`).  A key that may hold a
+large share of all rows is cut into time slices, which takes a shuffle for each
+lookup.  For keys with few rows each (`slice_seconds=None`), all lookups share
+one shuffle, and so does a later join on the key.
 
 Ties: among right rows with the same timestamp the greatest value wins
 (NULL lowest); right rows at exactly the left clock count (inclusive bound).
@@ -43,13 +45,13 @@ def asof_join(
     key: str,
     lookups: Sequence[AsOf],
     keep_null_keys: bool = True,
-    slice_seconds: int = SLICE_SECONDS,
+    slice_seconds: int | None = SLICE_SECONDS,
 ) -> DataFrame:
     """`left` with one column per lookup; one output row per left row.
 
     Left rows with a NULL key skip the shuffle and get NULL lookups.  With
-    `keep_null_keys=False` they are left out instead, and the result keeps
-    the hash partitioning on `key` for a later join or aggregate.
+    `keep_null_keys=False` they are left out instead; without slices, the result
+    then keeps the hash partitioning on `key` for a later join or aggregate.
     """
     left_cols = left.columns
     ts_type = {i: left.schema[lk.left_ts].dataType for i, lk in enumerate(lookups)}

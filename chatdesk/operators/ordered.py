@@ -2,11 +2,13 @@
 
 `carry_last` gives each row the last non-NULL value of a column at or before
 it (or strictly before it) in a per-group order.  It is the common core of
-"previous row" (`lag`) and of the as-of join.  Every group is cut into time
+"previous row" (`lag`) and of the as-of join.  Groups are cut into time
 slices: each slice runs its own window, a small summary holds the last value of
 every slice, and the first rows of a slice take the value carried out of the
 slices before it.  So a key with a large share of all rows, such as the
 logged-out user or NULL, is spread over many tasks by the same plan as any other.
+Keys that only ever have a few rows, such as orders, need no slices: all their
+columns are then carried over one shuffle.
 """
 
 from __future__ import annotations
@@ -99,10 +101,16 @@ def _sliced_carry(df: DataFrame, key: str, spec: Carry, slice_seconds: int) -> D
     )
 
 
-def carry_last(df: DataFrame, key: str, specs: Sequence[Carry], slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Apply every `Carry` in `specs` within groups of `key`; NULL keys form one group."""
+def carry_last(
+    df: DataFrame, key: str, specs: Sequence[Carry], slice_seconds: int | None = SLICE_SECONDS
+) -> DataFrame:
+    """Apply every `Carry` in `specs` within groups of `key`; NULL keys form one group.
+
+    With `slice_seconds=None` each group is one window, and the result keeps the
+    hash partitioning on `key`.
+    """
     for spec in specs:
-        df = _sliced_carry(df, key, spec, slice_seconds)
+        df = _window_carry(df, [key], spec, spec.out) if slice_seconds is None else _sliced_carry(df, key, spec, slice_seconds)
     return df
 
 

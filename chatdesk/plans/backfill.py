@@ -81,10 +81,11 @@ def rows_of_windows(
         chats,
         "tab_id",
         [AsOf(tag_entries(tab_meta, cfg), "added_on", "label", "resolved_at", "tags")],
+        slice_seconds=None,
     ).withColumn("_tw", _with_window(F.col("tab_id")))
     looked_up = (
         asof_join(
-            with_tags, "_tw", [AsOf(intents, "created_at", "node", "assigned_at", "node")]
+            with_tags, "_tw", [AsOf(intents, "created_at", "node", "assigned_at", "node")], slice_seconds=None
         )
         .drop("_tw")
         .distinct()

@@ -6,7 +6,8 @@ Plan shape (one lazy plan):
 * chats of the window, filtered; chats without an order id take a side path
   with no lookups and no join, so they never pile up on one task;
 * tag entries and intent steps are unioned with the chats and both as-of
-  lookups run over one hash partitioning on `tab_id`;
+  lookups run over one hash partitioning on `tab_id` (an order has only a few
+  chats, tags and steps, so it is looked up whole, not in time slices);
 * exact copies of chats collapse after the lookups (identical chats get
   identical lookups), reusing that partitioning;
 * the order rows of the window and its lookback join on `tab_id`; repeated
@@ -167,6 +168,7 @@ def unconformed_rows(
             AsOf(intent_steps(bot_events, start, end), "created_at", "node", "assigned_at", "node"),
         ],
         keep_null_keys=False,
+        slice_seconds=None,
     ).distinct()
     joined = looked_up.join(order_side(orders, start, end, cfg, chat_keys), "tab_id", "left")
     return derive_columns(joined.unionByName(unkeyed, allowMissingColumns=True), cfg, computed_at)

@@ -38,7 +38,7 @@ def _brute_asof(left, right):
     return got
 
 
-@pytest.mark.parametrize("slice_seconds", [600, 10**9])
+@pytest.mark.parametrize("slice_seconds", [600, 10**9, None])
 @pytest.mark.parametrize("seed", [1, 2])
 def test_asof_matches_brute_force(spark, seed, slice_seconds):
     keys = [1, 2, 3, None]

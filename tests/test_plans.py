@@ -1,11 +1,11 @@
 """Shape of the physical plans: filters reach the scans, no Python UDFs, no
 pairs of rows, and the lookups share one exchange on the order id."""
 
-import re
-
 import pytest
 
 from chatdesk.jobs import audits, mart_jobs, reports, steps
+from chatdesk.jobs.common import inputs
+from chatdesk.plans.mart import mart_rows
 
 
 def _plan(df) -> str:
@@ -30,20 +30,23 @@ def test_day_filters_reach_the_scans(spark, sf0001):
     assert "LessThanOrEqual(dt,20250502)" in plan
 
 
-def test_lookups_split_the_rows_of_an_order_by_time(spark, sf0001):
+def test_chats_are_shuffled_once_up_to_the_order_join(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        from chatdesk.jobs.common import inputs
-        from chatdesk.plans.mart import mart_rows
-
         t = inputs(spark, sf0001)
         plan = _plan(mart_rows(t.chats, t.orders, t.tab_meta, t.bot_events, "20250501", "20250502"))
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    windows = [line for line in plan.splitlines() if "Window [" in line and "windowspecdefinition(tab_id" in line]
-    # Rows are windowed per order and time slice; only the summaries of slices are windowed per order.
-    rows, summaries = ([w for w in windows if f"AS {name}#" in w] for name in ("_within", "_from_before"))
-    assert len(rows) == len(summaries) == 2 and len(windows) == 4
-    assert all(re.search(r"windowspecdefinition\(tab_id#\d+L?, _slice#\d+L?, ", w) for w in rows)
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin [tab_id" in line and "LeftOuter" in line)
+    # The join's left side is printed first; it ends where the right side begins at the same depth.
+    inner = depth(lines[join + 1])
+    end = next(i for i in range(join + 2, len(lines)) if depth(lines[i]) <= inner)
+    chats = lines[join + 1 : end]
+    union = next(i for i, line in enumerate(chats) if line.strip(" :+-").endswith("Union"))
+    exchanges = [line for line in chats[:union] if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(tab_id" in exchanges[0]
+    assert sum("Window [last(" in line for line in chats[:union]) == 2
