@@ -1,11 +1,13 @@
 """Toxicity, quality and language on texts made up for these tests."""
 
 import random
+import zlib
 
 import pytest
 
 from chatdesk.llm.language_profiles import fit_profiles, predict_language
 from chatdesk.llm.quality_ranking import fit_ranking, keep_good, score_quality
+from chatdesk.llm.tables import in_fold
 from chatdesk.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -66,6 +68,35 @@ def test_quality_on_unseen_documents(corpus):
     assert keep_good(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_quality_reads_order_and_repetition_of_fluent_words(spark):
+    """The same words and marks throughout: only their order, or saying one thing again and again, is bad."""
+    rng = random.Random(4)
+    who, what, where = ["the cat", "a small dog", "my old friend"], ["looked at", "ran after", "thought about"], ["the green tree", "some warm bread", "a quiet river"]
+    docs, kinds = [], {}
+    for i in range(900):
+        sentences = [" ".join(map(rng.choice, (who, what, where))) for _ in range(rng.randint(8, 30))]
+        kinds[i] = ("good", "good", "shuffled", "repeated")[i % 4]
+        if kinds[i] == "repeated":
+            sentences = sentences[:2] * (len(sentences) // 2)
+        words = " ".join(sentences).split()
+        if kinds[i] == "shuffled":
+            rng.shuffle(words)
+        docs.append((i, " ".join(words)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(k == "good")) for i, k in kinds.items() if i < 600], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs, fit_ranking(docs, labels)).collect()}
+    unseen = {k: [scores[i] for i in range(600, 900) if kinds[i] == k] for k in set(kinds.values())}
+    for bad in ("shuffled", "repeated"):
+        ahead = [g > b for g in unseen["good"] for b in unseen[bad]]
+        assert sum(ahead) / len(ahead) > 0.95, bad
+
+
+def test_held_out_ids_are_told_by_their_checksum(spark):
+    ids = [0, 1, 7, 10**12, -5, None]
+    got = spark.createDataFrame([(i,) for i in ids], "doc_id long").select("doc_id", in_fold("doc_id", 4, 2).alias("held")).collect()
+    assert {r.doc_id: r.held for r in got} == {i: i is not None and zlib.crc32(str(i).encode()) % 4 == 2 for i in ids}
+
+
 def test_language_on_unseen_documents(corpus):
     docs, _, truth = corpus
     profiles = fit_profiles(docs.where("doc_id < 400"))
