@@ -88,16 +88,22 @@ def fill_in_middle(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
 
 
 def restored(output: Column, form: Column, layout: Layout = Layout()) -> Column:
-    """The text that a rearranged one was made from."""
-    markers = "|".join(rf"\Q{m}\E" for m in (layout.prefix, layout.suffix, layout.middle))
-    parts = F.split(output, markers)
-    return F.when(form == PLAIN, output).otherwise(
-        F.concat(
-            F.when(form == PREFIX_FIRST, parts[1]).otherwise(parts[2]),
-            parts[3],
-            F.when(form == PREFIX_FIRST, parts[2]).otherwise(parts[1]),
-        )
+    """The text that a rearranged one was made from.
+
+    Each marker occurs once, so plain searches for it find the parts.
+    """
+    before = lambda text, marker: F.substring_index(text, marker, 1)
+    after = lambda text, marker: F.substring_index(text, marker, -1)
+    prefix_first = F.concat(
+        after(before(output, layout.suffix), layout.prefix),
+        after(output, layout.middle),
+        before(after(output, layout.suffix), layout.middle),
+    )
+    suffix_first = F.concat(
+        F.replace(after(output, layout.prefix), F.lit(layout.middle), F.lit("")),
+        after(before(output, layout.prefix), layout.suffix),
     )
+    return F.when(form == PREFIX_FIRST, prefix_first).when(form == SUFFIX_FIRST, suffix_first).otherwise(output)
 
 
 def middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,12 @@ def test_other_markers_and_units(spark):
     assert {r.form for r in rows} == {"psm", "spm"} and {r.back for r in rows} == {"some words, and more (of them)" * 3}
     assert all(r.n == 16 and r.output.count("|.*|") == 1 for r in rows)
     assert fill_in_middle(docs.limit(0)).collect() == []
+
+
+def test_restoring_searches_for_markers_without_patterns(spark):
+    """A pattern would be matched against the whole text again for every part of it."""
+    docs = spark.createDataFrame([(i, "a\nb<\nS>c\n" * i) for i in range(40)], "doc_id long, text string")
+    back = fill_in_middle(docs).select("doc_id", restored(F.col("output"), F.col("form")).alias("text"))
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "split(" not in plan and "regexp" not in plan
+    assert sorted(back.collect()) == sorted(docs.collect())
