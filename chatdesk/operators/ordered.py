@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatdesk.functions.time import micros_since_epoch
@@ -37,7 +37,8 @@ class Carry:
     the rest sort NULLs first.  The last non-NULL `value` is carried into
     `out`; `inclusive` says whether the row's own value counts.  `idle` names
     columns that spread the rows without a timestamp, if those neither have a
-    value nor need one.
+    value nor need one.  `within` names a column that cuts each group into parts
+    of their own.
     """
 
     order: Sequence[str]
@@ -45,6 +46,7 @@ class Carry:
     out: str
     inclusive: bool = True
     idle: Sequence[str] = ()
+    within: str | None = None
 
 
 def _order_columns(order: Sequence[str]) -> list[Column]:
@@ -52,17 +54,20 @@ def _order_columns(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(first)] + [F.asc(c) for c in rest]
 
 
+def group_order(keys: Sequence[str], spec: Carry) -> WindowSpec:
+    """The groups and the order in which a column is carried."""
+    return Window.partitionBy(*keys, *([spec.within] if spec.within else [])).orderBy(*_order_columns(spec.order))
+
+
 def _window_carry(df: DataFrame, keys: list[str], spec: Carry, out: str) -> DataFrame:
     frame_end = Window.currentRow if spec.inclusive else -1
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(*_order_columns(spec.order))
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
+    w = group_order(keys, spec).rowsBetween(Window.unboundedPreceding, frame_end)
     return df.withColumn(out, F.last(spec.value, ignorenulls=True).over(w))
 
 
 def _sliced_carry(df: DataFrame, key: str, spec: Carry, slice_seconds: int) -> DataFrame:
+    if spec.within:
+        raise ValueError("groups that are cut into time slices can't have parts of their own")
     first, *rest = spec.order
     micros = micros_since_epoch(F.col(first))
     spread = F.pmod(F.xxhash64(*spec.idle), F.lit(_IDLE_SLICES)) if spec.idle else F.lit(0)

@@ -8,8 +8,8 @@ Plan shape (one lazy plan):
 * tag entries and intent steps are unioned with the chats and both as-of
   lookups run over one hash partitioning on `tab_id` (an order has only a few
   chats, tags and steps, so it is looked up whole, not in time slices);
-* exact copies of chats collapse after the lookups (identical chats get
-  identical lookups), reusing that partitioning;
+* exact copies of chats lie next to each other in the order of the last lookup
+  and collapse there, so only the columns that are read later are shuffled;
 * the order rows of the window and its lookback join on `tab_id`; repeated
   order rows repeat the chat.
 """
@@ -169,7 +169,8 @@ def unconformed_rows(
         ],
         keep_null_keys=False,
         slice_seconds=None,
-    ).distinct()
+        drop_copies=True,
+    )
     joined = looked_up.join(order_side(orders, start, end, cfg, chat_keys), "tab_id", "left")
     return derive_columns(joined.unionByName(unkeyed, allowMissingColumns=True), cfg, computed_at)
 

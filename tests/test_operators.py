@@ -134,3 +134,17 @@ def test_previous_value_keeps_rows_of_null_and_large_keys(spark):
     for k, _, v in sorted(rows, key=lambda r: r[1]):
         want[v], last[k] = last.get(k), v
     assert got == want
+
+
+def test_lookup_within_a_column_and_without_copies(spark):
+    """Each left row only sees values of its own part, and equal rows leave one."""
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "b", "x"), (1, "a", "y"), (2, "a", None), (2, "a", None), (None, "a", "x"), (None, "a", "x")]
+    left = spark.createDataFrame([(k, w, t) for k, w, t in rows], "k int, w string, t string").selectExpr(
+        "k", "w", "t as other", "timestamp_ntz'2025-05-01 10:00:00' as at"
+    )
+    right = spark.createDataFrame([(1, "a", 9, "old"), (1, "a", 10, "new"), (1, "b", 8, "b"), (1, "a", 11, "late")], "k int, w string, h int, v string").selectExpr(
+        "k", "w", "make_timestamp_ntz(2025, 5, 1, h, 0, 0) as since", "v"
+    )
+    got = asof_join(left, "k", [AsOf(right, "since", "v", "at", "found", within="w")], slice_seconds=None, drop_copies=True)
+    want = [(1, "a", "x", "new"), (1, "a", "y", "new"), (1, "b", "x", "b"), (2, "a", None, None), (None, "a", "x", None)]
+    assert sorted((tuple(r) for r in got.drop("at").collect()), key=str) == sorted(want, key=str)

@@ -50,3 +50,12 @@ def test_chats_are_shuffled_once_up_to_the_order_join(spark, sf0001):
     exchanges = [line for line in chats[:union] if "Exchange" in line]
     assert len(exchanges) == 1 and "hashpartitioning(tab_id" in exchanges[0]
     assert sum("Window [last(" in line for line in chats[:union]) == 2
+
+
+@pytest.mark.parametrize("job", [reports.intent_tag_matrix])
+def test_chat_columns_that_nobody_reads_are_not_shuffled(spark, sf0001, job):
+    """They only serve to tell copies of a chat apart, which a digest does."""
+    lines = _plan(job(spark, sf0001)).splitlines()
+    shuffled = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange hashpartitioning(tab_id" in line]
+    windows = [line for line in lines if "Window [last(" in line and "_copy" in line]
+    assert shuffled and windows and not any("agent_email" in line or "aht#" in line for line in windows)
