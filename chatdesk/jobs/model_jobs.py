@@ -12,6 +12,19 @@ from chatdesk.jobs.mart_jobs import mart_rows
 from chatdesk.plans.chats import filter_chats
 from chatdesk.plans.models import ModelSpec, fit, held_out, prepare
 from chatdesk.plans.orders import prepared_orders, sla_breach
+from chatdesk.sources.storage import fresh_folder
+
+
+def _fit_and_score(spark: SparkSession, data: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Learn from the labelled rows and score all.
+
+    Training reads the rows several times and scoring once more, so they are stored first.
+    """
+    path = fresh_folder(spark, "model-rows")
+    data.write.parquet(path)
+    stored = spark.read.schema(data.schema).parquet(path)
+    return fit(stored.where(F.col(spec.label).isNotNull()), spec).score(stored)
+
 
 LOW_CSAT = ModelSpec(
     key=("user_id", "session_id", "assigned_at", "tab_id", "dt"),
@@ -34,8 +47,7 @@ def low_csat_model(spark: SparkSession, data_dir: str, start: str | None = None,
     """Chance that a chat gets a rating of 1 or 2, learned from rated mart
     rows and scored for every row; `rated` tells which rows had a rating."""
     data = low_csat_data(spark, data_dir, start, end)
-    fitted = fit(data.where(F.col("low_csat").isNotNull()), LOW_CSAT)
-    scored = fitted.score(data)
+    scored = _fit_and_score(spark, data, LOW_CSAT)
     return scored.select(
         *LOW_CSAT.key, F.col("low_csat").isNotNull().alias("rated"), held_out(LOW_CSAT).alias("held_out"), "p_low_csat"
     )
@@ -79,8 +91,7 @@ def breach_risk_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that an order row misses a delivery SLA, scored per order row."""
     data = breach_risk_data(spark, data_dir)
-    fitted = fit(data.where(F.col("breached").isNotNull()), BREACH_RISK)
-    return fitted.score(data).select("tab_id", "dt", "breached", held_out(BREACH_RISK).alias("held_out"), "p_breach")
+    return _fit_and_score(spark, data, BREACH_RISK).select("tab_id", "dt", "breached", held_out(BREACH_RISK).alias("held_out"), "p_breach")
 
 
 CONTACT = ModelSpec(
@@ -119,5 +130,4 @@ def contact_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that an order leads to a support chat, scored per order."""
     data = contact_data(spark, data_dir)
-    fitted = fit(data, CONTACT)
-    return fitted.score(data).select("tab_id", "contacted", held_out(CONTACT).alias("held_out"), "p_contact")
+    return _fit_and_score(spark, data, CONTACT).select("tab_id", "contacted", held_out(CONTACT).alias("held_out"), "p_contact")

@@ -3,7 +3,7 @@ pairs of rows, and the lookups share one exchange on the order id."""
 
 import pytest
 
-from chatdesk.jobs import audits, mart_jobs, reports, steps
+from chatdesk.jobs import audits, mart_jobs, model_jobs, reports, steps
 from chatdesk.jobs.common import inputs
 from chatdesk.plans.mart import mart_rows
 
@@ -59,3 +59,8 @@ def test_chat_columns_that_nobody_reads_are_not_shuffled(spark, sf0001, job):
     shuffled = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange hashpartitioning(tab_id" in line]
     windows = [line for line in lines if "Window [last(" in line and "_copy" in line]
     assert shuffled and windows and not any("agent_email" in line or "aht#" in line for line in windows)
+
+
+def test_scoring_reads_the_rows_stored_for_training(spark, sf0001):
+    plan = _plan(model_jobs.low_csat_model(spark, sf0001, "20250501", "20250520"))
+    assert "model-rows" in plan and "Window" not in plan and "Exchange" not in plan
