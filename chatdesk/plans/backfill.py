@@ -75,29 +75,29 @@ def rows_of_windows(
         "user_id", _with_window(F.coalesce(F.col("user_id").cast("string"), F.lit("none")))
     )
     steps = filter_intents(previous_node(per_window_user))
-    intents = steps.select(_with_window(F.col("tab_id")).alias("_tw"), "node", "created_at")
+    intents = steps.select("tab_id", "_w", "node", "created_at")
 
-    with_tags = asof_join(
-        chats,
+    # Both lookups and the order join share one shuffle of the chats by order.
+    looked_up = asof_join(
+        chats.where(F.col("tab_id").isNotNull()),
         "tab_id",
-        [AsOf(tag_entries(tab_meta, cfg), "added_on", "label", "resolved_at", "tags")],
+        [
+            AsOf(tag_entries(tab_meta, cfg), "added_on", "label", "resolved_at", "tags"),
+            AsOf(intents, "created_at", "node", "assigned_at", "node", within="_w"),
+        ],
+        keep_null_keys=False,
         slice_seconds=None,
-    ).withColumn("_tw", _with_window(F.col("tab_id")))
-    looked_up = (
-        asof_join(
-            with_tags, "_tw", [AsOf(intents, "created_at", "node", "assigned_at", "node")], slice_seconds=None
-        )
-        .drop("_tw")
-        .distinct()
+        drop_copies=True,
     )
+    unkeyed = chats.where(F.col("tab_id").isNull()).distinct()
 
     side = order_columns(orders, cfg, F.col("dt").alias("_odt")).withColumnRenamed("tab_id", "_otab")
-    keyed = looked_up.where(F.col("tab_id").isNotNull()).withColumn("_until", until)
+    keyed = looked_up.withColumn("_until", until)
     in_lookback = (
         (keyed["tab_id"] == side["_otab"])
         & (side["_odt"] >= _day_shift(keyed["_w"], -cfg.lookback_days))
         & (side["_odt"] <= keyed["_until"])
     )
     joined = keyed.join(side, in_lookback, "left").drop("_otab", "_odt", "_until")
-    rows = joined.unionByName(looked_up.where(F.col("tab_id").isNull()), allowMissingColumns=True).drop("_w")
+    rows = joined.unionByName(unkeyed, allowMissingColumns=True).drop("_w")
     return conform(derive_columns(rows, cfg))

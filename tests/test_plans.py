@@ -5,6 +5,7 @@ import pytest
 
 from chatdesk.jobs import audits, mart_jobs, model_jobs, reports, steps
 from chatdesk.jobs.common import inputs
+from chatdesk.plans.backfill import backfill_rows
 from chatdesk.plans.mart import mart_rows
 
 
@@ -64,3 +65,10 @@ def test_chat_columns_that_nobody_reads_are_not_shuffled(spark, sf0001, job):
 def test_scoring_reads_the_rows_stored_for_training(spark, sf0001):
     plan = _plan(model_jobs.low_csat_model(spark, sf0001, "20250501", "20250520"))
     assert "model-rows" in plan and "Window" not in plan and "Exchange" not in plan
+
+
+def test_backfill_shuffles_chats_once(spark, sf0001):
+    """Both lookups and the order join go by the order id alone."""
+    t = inputs(spark, sf0001)
+    plan = _plan(backfill_rows(t.chats, t.orders, t.tab_meta, t.bot_events, "20250502", "20250510"))
+    assert "Exchange hashpartitioning(tab_id" in plan and "hashpartitioning(_tw" not in plan
