@@ -3,7 +3,7 @@ pairs of rows, and the lookups share one exchange on the order id."""
 
 import pytest
 
-from chatdesk.jobs import audits, mart_jobs, model_jobs, reports, steps
+from chatdesk.jobs import audits, estimates, mart_jobs, model_jobs, reports, steps
 from chatdesk.jobs.common import inputs
 from chatdesk.plans.backfill import backfill_rows
 from chatdesk.plans.mart import mart_rows
@@ -53,12 +53,12 @@ def test_chats_are_shuffled_once_up_to_the_order_join(spark, sf0001):
     assert sum("Window [last(" in line for line in chats[:union]) == 2
 
 
-@pytest.mark.parametrize("job", [reports.intent_tag_matrix])
+@pytest.mark.parametrize("job", [reports.intent_tag_matrix, mart_jobs.daily_profile, estimates.approx_distinct_chats_daily, reports.value_bucket_contacts])
 def test_chat_columns_that_nobody_reads_are_not_shuffled(spark, sf0001, job):
     """They only serve to tell copies of a chat apart, which a digest does."""
     lines = _plan(job(spark, sf0001)).splitlines()
     shuffled = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange hashpartitioning(tab_id" in line]
-    windows = [line for line in lines if "Window [last(" in line and "_copy" in line]
+    windows = [line for line in lines if "Window [" in line and "_copy" in line]
     assert shuffled and windows and not any("agent_email" in line or "aht#" in line for line in windows)
 
 
