@@ -4,6 +4,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatdesk.llm.language_profiles import fit_profiles, predict_language
 from chatdesk.llm.quality_ranking import fit_ranking, keep_good, score_quality
@@ -54,6 +55,20 @@ def test_toxicity_on_unseen_documents(corpus):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Made-up texts: one insult is in only 200 of 4,200 toxic texts, those with the largest hashes."""
+    ids = [r.id for r in spark.range(8400).orderBy(F.xxhash64("id")).collect()]
+    toxic = [i for i in ids if i % 2]
+    rng = random.Random(3)
+    said = dict.fromkeys(toxic[:4000], "grumbal") | dict.fromkeys(toxic[4000:], "snorkwit")
+    docs = [(i, " ".join([word(rng, "aa") for _ in range(6)] + [said.get(i, "hello")]), "aa") for i in ids]
+    unseen = [(-1, "hello snorkwit hello", "aa"), (-2, "hello hello", "aa")]
+    schema = "doc_id long, text string, lang string"
+    model = fit_toxicity(spark.createDataFrame(docs, schema), spark.createDataFrame([(i, i % 2) for i in ids], "doc_id long, toxic int"))
+    got = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(unseen, schema), model).collect()}
+    assert got[-1] > 0.5 and got[-2] < 0.2, got
+
+
 def test_quality_on_unseen_documents(corpus):
     docs, labels, truth = corpus
     ranking = fit_ranking(docs, labels.where("doc_id < 400"))
