@@ -6,20 +6,24 @@ and says that the better one wins with the logistic of the difference.  Some
 features measure the surface (symbols, capitals, repetition), others the content:
 which words follow each other, hashed into buckets.  Scores are plain column
 expressions, so ranking a corpus is one pass without Python on the executors;
-only the labelled sample is counted by a Python function.
+only learning, from every labelled document, runs in Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from chatdesk.llm.tables import in_fold, labelled_sample, read
+from chatdesk.llm.tables import in_fold, read
+from chatdesk.llm.training import add_up, learn_in_rounds, with_label
+from chatdesk.sources.storage import scratch_folder
 
 MARKS = "|%$#&*!@~^_<>{}[]\\=+"
 PAIR_BUCKETS = 256
@@ -81,52 +85,79 @@ class Ranking:
         return split_text(docs).select("doc", (1 / (1 + F.exp(-worth))).alias("score"))
 
 
-def rank_pairs(good: np.ndarray, bad: np.ndarray, steps: int = 3000, pairs: int = 512, seed: int = 7) -> np.ndarray:
-    """Bradley-Terry weights by gradient steps on random (good, bad) pairs of feature rows."""
-    rng, weights = np.random.default_rng(seed), np.zeros(good.shape[1])
-    for _ in range(steps):
-        ahead = good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]
+def rank_pairs(weights: np.ndarray, good: np.ndarray, bad: np.ndarray, steps: int = 600, pairs: int = 512) -> None:
+    """Improve Bradley-Terry weights by gradient steps on random (good, bad) pairs of feature rows; no row is left out."""
+    rng = np.random.default_rng(len(good))
+    deal = lambda rows: np.resize(rng.permutation(len(rows)), (max(steps, -(-len(rows) // pairs)), pairs))
+    good_turns, bad_turns = deal(good), deal(bad)
+    for turn in range(max(len(good_turns), len(bad_turns))):
+        ahead = good[good_turns[turn % len(good_turns)]] - bad[rng.permutation(bad_turns[turn % len(bad_turns)])]
         surprise = 1 / (1 + np.exp(np.clip(ahead @ weights, -30, 30)))
         weights += 0.3 * ((ahead * surprise[:, None]).mean(0) - 1e-4 * weights)
-    return weights
 
 
-def fit_ranking(docs: DataFrame, labels: DataFrame, per_label: int = 10_000, keep: float = 0.999) -> Ranking | None:
-    """Learn from at most `per_label` documents of each label; None unless both labels occur.
+def _feature_rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.hstack([batch[k].flatten().to_numpy().reshape(batch.num_rows, -1) for k in ("features", "pairs")]).astype(float)
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame, rounds: int = 5, keep: float = 0.999) -> Ranking | None:
+    """Learn from every labelled document; None unless both labels occur.
 
     `docs` has doc_id and text, `labels` has doc_id and quality.  The cut is the
     score quantile that `keep` of the documents labelled good exceed.
     """
-    sample, counts = labelled_sample(labels, "quality", per_label)
-    if not all(counts):
-        return None
-    features = text_features()
-    table = (
-        split_text(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-        .select("doc.label", *[v.cast("double").alias(k) for k, v in features.items()], pair_shares("pairs").alias("pairs"), F.xxhash64("text").alias("tie"))
-        .orderBy("label", *features, "tie").toArrow()
-    )
-    label = table["label"].to_numpy()
-    if not 0 < label.sum() < len(label):
-        return None
-    pairs = table["pairs"].combine_chunks().flatten().to_numpy().reshape(-1, PAIR_BUCKETS)
-    table = np.hstack([np.column_stack([table[k].to_numpy() for k in features]), pairs])
-    # All buckets together weigh less than one other feature, so that few labels are not learned by heart.
-    middle, spread = table.mean(0), table.std(0) + 1e-9
-    spread[len(features) :] *= 2 * PAIR_BUCKETS**0.5
-    rows = (table - middle) / spread
-    weights = rank_pairs(rows[label == 1], rows[label == 0])
-    worth = rows @ weights
-    level, share = 0.0, counts[1] / sum(counts)
-    prior = np.where(label == 1, share / (label == 1).sum(), (1 - share) / (label == 0).sum())
+    names = list(text_features())
+    size = len(names) + PAIR_BUCKETS
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """For bad and good documents, the sum of each feature and of its square; the last column counts them."""
+        found = np.zeros((size + 1, 4))
+        for batch in batches:
+            rows, label = np.hstack([_feature_rows(batch), np.ones((batch.num_rows, 1))]), batch["label"].to_numpy()
+            for k in (0, 1):
+                found[:, k] += rows[label == k].sum(0)
+                found[:, 2 + k] += (rows[label == k] ** 2).sum(0)
+        return found
+
+    with scratch_folder(docs.sparkSession, "quality") as folder:
+        features = F.array(*[v.cast("float") for v in text_features().values()]).alias("features")
+        texts = split_text(with_label(docs.select("doc_id", "text"), labels, "quality"))
+        texts.select("doc.label", features, pair_shares("pairs").alias("pairs")).write.parquet(folder)
+        rows = docs.sparkSession.read.parquet(folder)
+        sums = add_up(rows, moments, (size + 1, 4))[0]
+        counts = sums[-1, :2]
+        if not all(counts):
+            return None
+        middle = sums[:-1, :2].sum(1) / counts.sum()
+        spread = np.sqrt(np.maximum(0, sums[:-1, 2:].sum(1) / counts.sum() - middle**2)) + 1e-6
+        # All buckets together weigh less than one other feature, so that few labels are not learned by heart.
+        spread[len(names) :] *= 2 * PAIR_BUCKETS**0.5
+        typical = ((sums[:-1, :2] / counts).T - middle) / spread
+
+        def learn(weights: np.ndarray, batch: pa.RecordBatch) -> None:
+            found, label = (_feature_rows(batch) - middle) / spread, batch["label"].to_numpy()
+            # Where one label is missing, its average document stands in.
+            bad, good = (found[label == k] if (label == k).any() else typical[k : k + 1] for k in (0, 1))
+            rank_pairs(weights[:, 0], good, bad)
+
+        scale = learn_in_rounds(rows, np.zeros((size, 1)), learn, rounds)[:, 0] / spread
+
+        def worths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                worth = np.clip((_feature_rows(batch) - middle) @ scale, -60, 60)
+                yield pa.record_batch([pa.array(np.floor(worth * 100).astype(np.int64)), batch["label"]], ["worth", "label"])
+
+        found = rows.mapInArrow(worths, "worth long, label int").groupBy("worth", "label").count().orderBy("worth", "label").toPandas()
+    worth, label, count = found["worth"].to_numpy() / 100, found["label"].to_numpy(), found["count"].to_numpy()
+    level = 0.0
     for _ in range(200):
         chance = 1 / (1 + np.exp(-np.clip(worth + level, -30, 30)))
-        level -= float((prior * (chance - label)).sum() / max(1e-3, (prior * chance * (1 - chance)).sum())) * 0.5
-        level = float(np.clip(level, -30, 30))
-    scale = weights / spread
-    cut = np.quantile(1 / (1 + np.exp(-np.clip(worth[label == 1] + level, -700, 700))), 1 - keep)
-    by_feature, by_pair = scale[: len(features)].tolist(), scale[len(features) :].tolist()
-    return Ranking(dict(zip(features, by_feature)), by_pair, level - float(middle @ scale), float(cut))
+        wrong, slope = (count * (chance - label)).sum() / count.sum(), (count * chance * (1 - chance)).sum() / count.sum()
+        level = float(np.clip(level - wrong / max(1e-3, slope) * 0.5, -30, 30))
+    good = label == 1
+    least = worth[good][np.searchsorted(np.cumsum(count[good]), (1 - keep) * counts[1], "right")]
+    by_feature, by_pair = scale[: len(names)].tolist(), scale[len(names) :].tolist()
+    return Ranking(dict(zip(names, by_feature)), by_pair, level - float(middle @ scale), float(1 / (1 + np.exp(-(least + level)))))
 
 
 def score_quality(docs: DataFrame, ranking: Ranking | None, threshold: float = 0.3) -> DataFrame:
@@ -146,7 +177,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones outside the held-out fifth."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = in_fold("doc_id", 5, 0)
-    scored = score_quality(docs, fit_ranking(docs, labels.where(~held_out)))
+    scored = score_quality(docs, fit_ranking(docs.where(~held_out), labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "kept")
 
 

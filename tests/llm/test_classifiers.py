@@ -83,6 +83,21 @@ def test_quality_on_unseen_documents(corpus):
     assert keep_good(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Made-up texts: shouting is bad, but only in 600 of 10,600 bad texts, those with the largest hashes."""
+    ids = [r.id for r in spark.range(21_200).orderBy(F.xxhash64("id")).collect()]
+    bad = [i for i in ids if i % 2]
+    rng = random.Random(3)
+    texts = {i: " ".join(word(rng, "aa") for _ in range(12)) for i in ids}
+    texts |= {i: " ".join(texts[i].split()[:2] * 6) for i in bad[:10_000]} | {i: texts[i].upper() for i in bad[10_000:]}
+    unseen = " ".join(word(rng, "aa") for _ in range(12))
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in ids], "doc_id long, quality int")
+    ranking = fit_ranking(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), labels)
+    docs = spark.createDataFrame([(1, unseen), (2, unseen.upper())], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_quality(docs, ranking).collect()}
+    assert got[1] > 0.7 and got[2] < 0.3, got
+
+
 def test_quality_reads_order_and_repetition_of_fluent_words(spark):
     """The same words and marks throughout: only their order, or saying one thing again and again, is bad."""
     rng = random.Random(4)
