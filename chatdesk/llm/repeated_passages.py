@@ -8,8 +8,11 @@ the next smaller one after.  So few windows stand for all stretches of at least
 smallest shingles are its signature.  A passage that two documents share has the
 same signatures in both; a phrase has them only if it holds both shingles.
 
-Only signatures and ids are shuffled.  A document is then compared, word by word,
-with the first document that has one of its signatures and with the one before.
+Only signatures, ids and a short code of each stretch are shuffled.  A document is
+then compared, word by word, with the first document that has one of its
+signatures, with the one before, and with the first that has the very same stretch.
+So every document meets the first one that has a passage of it word for word; for
+edited passages, signatures are likely, not certain, to meet.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def compact_windows(hashes: np.ndarray, rows: np.ndarray, least: int) -> np.ndar
 
 
 def signatures(shingles: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row and signature of every stretch of `WORDS` words, once for each pair of overlapping windows.
+    """First shingle and signature of every stretch of `WORDS` words, once for each pair of overlapping windows.
 
     There are `PAIRS_OF_ORDERS` independent pairs of orders.
     """
@@ -90,11 +93,21 @@ def signatures(shingles: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndar
         at = np.flatnonzero(begins)
         if len(at):
             a, b = (values[np.searchsorted(first, at, "right") - 1] for first, values in sides)
-            yield rows[at], mix(a + mix(b + np.uint64(turn)))
+            yield at, mix(a + mix(b + np.uint64(turn)))
+
+
+def stretch_codes(shingles: np.ndarray, rows: np.ndarray, at: np.ndarray) -> pa.Array:
+    """For each place in `at`, the codes of all stretches of `WORDS` words that begin from there to the next place."""
+    least = WORDS - WIDTH + 1
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+    starts = np.flatnonzero(rows[: len(rows) - least + 1] == rows[least - 1 :])
+    codes = (mix(total[starts + least] - total[starts]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    offsets = np.append(np.searchsorted(starts, at), len(starts)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes))
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """The signatures of every document."""
+    """The signatures of every document; those of the first pair of orders have the codes of their stretches."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,10 +115,12 @@ def _signed(docs: DataFrame) -> DataFrame:
             for first, texts in blocks(batch["text"].to_pylist()):
                 words = split_words(texts)
                 found, at = shingles(words, WIDTH, len(texts))
-                for rows, keys in signatures(found, words.row[at]):
-                    yield pa.record_batch([keys.view(np.int64), ids[first + rows]], ["key", "doc_id"])
+                rows = words.row[at]
+                for turn, (begins, keys) in enumerate(signatures(found, rows)):
+                    codes = pa.nulls(len(begins), pa.list_(pa.int32())) if turn else stretch_codes(found, rows, begins)
+                    yield pa.record_batch([keys.view(np.int64), ids[first + rows[begins]], codes], ["key", "doc_id", "codes"])
 
-    return docs.mapInArrow(find, "key long, doc_id long")
+    return docs.mapInArrow(find, "key long, doc_id long, codes array<int>")
 
 
 def _follow(at: np.ndarray, places: np.ndarray, own: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
@@ -158,16 +173,25 @@ def shared_runs(own: np.ndarray, other: np.ndarray, least: float) -> list[tuple[
         alike = both / (len(np.unique(here)) + len(np.unique(match)) - both)
         return [(int(run[0]), int(run[-1]), int(near.min()), int(near.max()), alike)] if alike >= least else []
 
+    def judge_part(run: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+        """A part that differs too much as a whole may still hold passages that are the same to the word."""
+        whole = judge(run, places)
+        if whole or len(run) <= WORDS - WIDTH:
+            return whole
+        cuts = np.flatnonzero((np.diff(run) != 1) | (np.diff(places) != 1)) + 1
+        return [p for piece in zip(np.split(run, cuts), np.split(places, cuts)) for p in judge(*piece)]
+
     found = []
     for run in np.split(at, np.flatnonzero(np.diff(at) > EDIT_GAP) + 1):
         whole = judge(run, there[run])
         parts = set()
         if not whole and len(run) and run[-1] - run[0] + WIDTH >= WORDS:
-            for step in (1, -1):
-                places = _follow(run, there[run], own, other, step)
+            ahead, back = (_follow(run, there[run], own, other, step) for step in (1, -1))
+            # Going both ways joins the halves of a passage whose ends the other text also has elsewhere.
+            for places in (ahead, back, _follow(run, back, own, other, 1), _follow(run, ahead, own, other, -1)):
                 cuts = np.flatnonzero(np.abs(np.diff(places - run)) > EDIT_GAP) + 1
                 for part in zip(np.split(run, cuts), np.split(places, cuts)):
-                    parts.update(judge(*part))
+                    parts.update(judge_part(*part))
         found += whole
         for part in sorted(parts, key=lambda p: (p[0], -p[1])):
             if not found or part[1] > found[-1][1]:
@@ -187,10 +211,18 @@ def repeated_passages(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     same = Window.partitionBy("key").orderBy("doc_id")
-    near = F.array(F.first("doc_id").over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lag("doc_id").over(same))
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = (
+        _signed(docs)
+        .select("*", F.first("doc_id").over(whole).alias("first"), F.last("doc_id").over(whole).alias("last"), F.lag("doc_id").over(same).alias("before"))
+        .where("first != last")
+    )
+    verbatim = F.min("doc_id").over(Window.partitionBy("key", "code"))
     pairs = (
-        _signed(docs).withColumn("near", near).where("near[0] != doc_id")
-        .select("doc_id", F.explode("near").alias("first_id")).where("first_id != doc_id").distinct()
+        shared.select("key", "doc_id", "first", "before", F.explode_outer("codes").alias("code"))
+        .select("doc_id", "first", "before", verbatim.alias("verbatim"))
+        .select("doc_id", F.explode(F.array("first", "before", "verbatim")).alias("first_id"))
+        .where("first_id < doc_id").distinct()
     )
     texts = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
 

@@ -97,6 +97,30 @@ def test_finds_passages_among_many_shared_phrases(spark):
     assert total > 5000 and all(got[i] <= want[i] for i in want) and recall >= 0.9, recall
 
 
+def test_finds_every_verbatim_passage_of_shared_phrases(spark):
+    """Made-up texts that all hold the same 30 phrases; only two or three hold two of them side by side."""
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghijkl") for _ in range(6)) for _ in range(n))
+    phrases = [words(25) for _ in range(30)]
+    texts = [" ".join(p + " " + words(3) for p in rng.sample(phrases, 30)) for _ in range(150)]
+    planted = []
+    for _ in range(150):
+        passage = " ".join(rng.sample(phrases, 2))
+        holders = sorted(rng.sample(range(150), rng.choice([2, 3])))
+        for i in holders:
+            texts[i] += f" {passage} {words(3)}"
+        planted += [(i, passage) for i in holders[1:]]
+    spans = {}
+    for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        spans.setdefault(r.doc_id, []).append((r.start, r.end))
+    missed = []
+    for i, passage in planted:
+        start = texts[i].index(passage)
+        if not any(a <= start and start + len(passage) <= b for a, b in spans.get(i, [])):
+            missed.append(i)
+    assert not missed, len(missed) / len(planted)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).collect() == [] and cut_repeats(docs).columns == docs.columns
