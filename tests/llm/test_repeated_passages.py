@@ -121,6 +121,15 @@ def test_finds_every_verbatim_passage_of_shared_phrases(spark):
     assert not missed, len(missed) / len(planted)
 
 
+def test_texts_travel_packed_to_the_documents_they_are_compared_with(spark):
+    docs = spark.createDataFrame([(0, "a b"), (1, "a b")], "doc_id long, text string")
+    plan = repeated_passages(docs)._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "Join [first_id" in line)
+    columns = plan[at + 1 :]
+    moved = next(i for i, line in enumerate(columns) if "Exchange hashpartitioning(first_id" in line)
+    assert "packed" in next(line for line in columns[moved:] if "MapInArrow" in line)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).collect() == [] and cut_repeats(docs).columns == docs.columns
