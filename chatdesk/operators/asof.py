@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatdesk.operators.ordered import SLICE_SECONDS, Carry, carry_last, group_order
+from chatdesk.operators.ordered import SLICE_SECONDS, Carry, carry_last, deal, group_order
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,7 @@ def asof_join(
     keep_null_keys: bool = True,
     slice_seconds: int | None = SLICE_SECONDS,
     drop_copies: bool = False,
+    rows: int = 0,
 ) -> DataFrame:
     """`left` with one column per lookup; one output row per left row.
 
@@ -59,7 +60,8 @@ def asof_join(
     `drop_copies` leaves one of each set of equal left rows; it needs
     `slice_seconds=None`.  Copies are told by a 128-bit digest and lie next to each
     other in the order of the last lookup, so columns that nobody reads later
-    need not be shuffled or sorted.
+    need not be shuffled or sorted.  `rows` says how many rows to expect on both
+    sides together, if they may be many.
     """
     if drop_copies and slice_seconds is not None:
         raise ValueError("copies can only be dropped without time slices")
@@ -106,6 +108,8 @@ def asof_join(
         Carry([f"_t{i}", "_side", f"_v{i}", *last], f"_v{i}", f"_c{i}", idle=clocks, within=lk.within)
         for i, lk in enumerate(lookups)
     ]
+    if slice_seconds is None:
+        both = deal(both, rows, key)
     carried = carry_last(both, key, specs, slice_seconds)
     if drop_copies:
         before = F.lag("_copy").over(group_order([key], specs[-1]))

@@ -13,6 +13,7 @@ columns are then carried over one shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,20 @@ SLICE_SECONDS = 3600
 _LAST_SLICE = 2**62
 _IDLE_SLICES = 1024
 
+# A task sorts its rows in memory several times over.
+ROWS_PER_TASK = 500_000
+
+
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """`df`, expected to hold about `rows` rows, dealt by `keys` over tasks of bounded size.
+
+    Without need for more tasks than the session's shuffles have, it is left as it is.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(tasks, *keys)
+
 
 @dataclass(frozen=True)
 class Carry:
@@ -65,16 +80,18 @@ def _window_carry(df: DataFrame, keys: list[str], spec: Carry, out: str) -> Data
     return df.withColumn(out, F.last(spec.value, ignorenulls=True).over(w))
 
 
+def _time_slice(ts: str, slice_seconds: int, spread: Column) -> Column:
+    """Number of the time slice a row lies in; rows without a time come last."""
+    micros = micros_since_epoch(F.col(ts))
+    return F.coalesce(F.floor(micros / (slice_seconds * 1_000_000)), F.lit(_LAST_SLICE) + spread)
+
+
 def _sliced_carry(df: DataFrame, key: str, spec: Carry, slice_seconds: int) -> DataFrame:
     if spec.within:
         raise ValueError("groups that are cut into time slices can't have parts of their own")
     first, *rest = spec.order
-    micros = micros_since_epoch(F.col(first))
     spread = F.pmod(F.xxhash64(*spec.idle), F.lit(_IDLE_SLICES)) if spec.idle else F.lit(0)
-    sliced = df.withColumn(
-        "_slice",
-        F.coalesce(F.floor(micros / (slice_seconds * 1_000_000)), F.lit(_LAST_SLICE) + spread),
-    )
+    sliced = df.withColumn("_slice", _time_slice(first, slice_seconds, spread))
     inner = _window_carry(sliced, [key, "_slice"], spec, "_within")
     # Struct whose max is the last row of a slice in the window's order.
     order_struct = [F.col(first).isNull().alias("_n"), F.col(first).alias("_t")] + [
@@ -120,14 +137,38 @@ def carry_last(
 
 
 def previous_value(
-    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, slice_seconds: int = SLICE_SECONDS
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    slice_seconds: int = SLICE_SECONDS,
+    rows: int = 0,
 ) -> DataFrame:
     """`out` = `value` of the row just before this one in `order` within `key`.
 
     Like `lag`, but a key holding a large share of the rows does not become one
-    straggler task.  The value is carried in a struct so that a NULL value
-    still counts as a row.
+    straggler task.  Each time slice runs its own `lag`, which serves all rows but
+    its first.  That one follows the last row of an earlier slice, so a second `lag`
+    runs over the first and last rows of all slices.  Rows that tie in `order` are
+    told apart by the other columns, which must be sortable.  `rows` says how many
+    rows to expect, if they may be many.
     """
-    boxed = df.withColumn("_box", F.struct(F.col(value).alias("v")))
-    carried = carry_last(boxed, key, [Carry(order, "_box", "_prev", inclusive=False)], slice_seconds)
-    return carried.withColumn(out, F.col("_prev.v")).drop("_box", "_prev")
+    keys = [key] if isinstance(key, str) else list(key)
+    ties = [F.asc(c) for c in df.columns if c not in keys and c not in order]
+    # In a struct, a NULL value still counts as a row.
+    boxed = df.withColumn("_box", F.struct(F.col(value).alias("v"))).withColumn(
+        "_slice", _time_slice(order[0], slice_seconds, F.lit(0))
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*_order_columns(order), *ties)
+    found = deal(boxed, rows, *keys, "_slice").select(
+        "*", F.lag("_box").over(in_slice).alias("_prev"), F.lead("_box").over(in_slice).alias("_next")
+    )
+    ends = found.where(F.col("_prev").isNull() | F.col("_next").isNull())
+    across = Window.partitionBy(*keys).orderBy(*_order_columns(order), *ties)
+    firsts = deal(ends, rows, *keys).withColumn("_before", F.lag("_box").over(across)).where(F.col("_prev").isNull())
+    return (
+        found.where(F.col("_prev").isNotNull())
+        .select(*df.columns, F.col("_prev.v").alias(out))
+        .unionByName(firsts.select(*df.columns, F.col("_before.v").alias(out)))
+    )

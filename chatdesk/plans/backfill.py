@@ -26,13 +26,9 @@ from chatdesk.plans.mart import chats_in_window, conform, derive_columns, order_
 from chatdesk.sources.tables import day_range, scan_days, shift_day
 
 
-def _day_shift(day: Column, days: int) -> Column:
-    return F.date_format(F.date_add(F.to_date(day, "yyyyMMdd"), days), "yyyyMMdd")
-
-
-def _with_window(key: Column) -> Column:
-    """A key made unique per window start `_w`; NULL stays NULL."""
-    return F.concat(key.cast("string"), F.lit("|"), F.col("_w"))
+def as_date(day: Column | str) -> Column:
+    """The date of a `yyyyMMdd` day, given as a column or as text."""
+    return F.to_date(F.lit(day), "yyyyMMdd")
 
 
 def backfill_rows(
@@ -49,32 +45,37 @@ def backfill_rows(
     lo, hi = shift_day(first_end, -1), last_end
     last_start = shift_day(last_end, -1)
     kept = chats_in_window(chats, lo, hi, cfg).withColumn(
-        "_w", F.when(F.col("dt") < hi, F.col("dt")).otherwise(F.lit(last_start))
+        "_w", F.least(as_date(F.col("dt")), as_date(last_start))
     )
 
     # Bot events copied into each window [w, w + 1] they fall in.
+    day = as_date(F.col("dt"))
     copies = scan_days(bot_events, lo, hi).withColumn(
-        "_w", F.explode(F.array(_day_shift(F.col("dt"), -1), F.col("dt")))
-    ).where(F.col("_w").between(F.lit(lo), F.lit(last_start)))
+        "_w", F.explode(F.array(F.date_sub(day, 1), day))
+    ).where(F.col("_w").between(as_date(lo), as_date(last_start)))
     order_rows = scan_days(orders, shift_day(lo, -cfg.lookback_days), hi)
-    return rows_of_windows(kept, copies, order_rows, tab_meta, _day_shift(F.col("_w"), 1), cfg)
+    n_steps = 2 * scan_days(bot_events, lo, hi).count()
+    return rows_of_windows(kept, copies, n_steps, order_rows, tab_meta, F.date_add("_w", 1), cfg)
 
 
 def rows_of_windows(
-    chats: DataFrame, bot_events: DataFrame, orders: DataFrame, tab_meta: DataFrame, until: Column, cfg: C.JobConfig
+    chats: DataFrame,
+    bot_events: DataFrame,
+    n_steps: int,
+    orders: DataFrame,
+    tab_meta: DataFrame,
+    until: Column,
+    cfg: C.JobConfig,
 ) -> DataFrame:
     """Mart rows of chats that each belong to a window of their own.
 
-    `_w` is the window's first day, in the chats and in the bot events, which
-    repeat for every window they fall in; `until` is its last day, told from
-    `_w`.  A bot step only follows steps of its own window, and orders count
-    from the lookback before the window to its end.
+    `_w` is the date of the window's first day, in the chats and in the bot events,
+    which repeat for every window they fall in; `until` is that of its last day, told
+    from `_w`.  A bot step only follows steps of its own window, and orders count
+    from the lookback before the window to its end.  `n_steps` says about how many
+    rows the bot events have.
     """
-    # NULL users stay one group.
-    per_window_user = bot_events.withColumn(
-        "user_id", _with_window(F.coalesce(F.col("user_id").cast("string"), F.lit("none")))
-    )
-    steps = filter_intents(previous_node(per_window_user))
+    steps = filter_intents(previous_node(bot_events, "_w", rows=n_steps))
     intents = steps.select("tab_id", "_w", "node", "created_at")
 
     # Both lookups and the order join share one shuffle of the chats by order.
@@ -88,16 +89,17 @@ def rows_of_windows(
         keep_null_keys=False,
         slice_seconds=None,
         drop_copies=True,
+        rows=chats.count() + n_steps + tab_meta.count(),
     )
     unkeyed = chats.where(F.col("tab_id").isNull()).distinct()
 
-    side = order_columns(orders, cfg, F.col("dt").alias("_odt")).withColumnRenamed("tab_id", "_otab")
-    keyed = looked_up.withColumn("_until", until)
+    side = order_columns(orders, cfg, as_date(F.col("dt")).alias("_odt")).withColumnRenamed("tab_id", "_otab")
+    keyed = looked_up.withColumn("_from", F.date_sub("_w", cfg.lookback_days)).withColumn("_until", until)
     in_lookback = (
         (keyed["tab_id"] == side["_otab"])
-        & (side["_odt"] >= _day_shift(keyed["_w"], -cfg.lookback_days))
+        & (side["_odt"] >= keyed["_from"])
         & (side["_odt"] <= keyed["_until"])
     )
-    joined = keyed.join(side, in_lookback, "left").drop("_otab", "_odt", "_until")
+    joined = keyed.join(side, in_lookback, "left").drop("_otab", "_odt", "_from", "_until")
     rows = joined.unionByName(unkeyed, allowMissingColumns=True).drop("_w")
     return conform(derive_columns(rows, cfg))

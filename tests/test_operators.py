@@ -148,3 +148,13 @@ def test_lookup_within_a_column_and_without_copies(spark):
     got = asof_join(left, "k", [AsOf(right, "since", "v", "at", "found", within="w")], slice_seconds=None, drop_copies=True)
     want = [(1, "a", "x", "new"), (1, "a", "y", "new"), (1, "b", "x", "b"), (2, "a", None, None), (None, "a", "x", None)]
     assert sorted((tuple(r) for r in got.drop("at").collect()), key=str) == sorted(want, key=str)
+
+
+def test_rows_that_tie_across_slices_are_all_kept(spark):
+    """Rows equal in the order but not elsewhere, at both ends of time slices."""
+    rows = [(k, datetime(2025, 5, 1, hour), "a", i) for k in (None, 1) for hour in (0, 1, 5) for i in range(3)]
+    df = spark.createDataFrame(rows, "k int, ts timestamp_ntz, v string, i int").repartition(7)
+    found = previous_value(df, "k", ["ts", "v"], "v", "prev")
+    assert sorted((str(r.k), r.ts, r.v, r.i) for r in found.collect()) == sorted((str(k), t, v, i) for k, t, v, i in rows)
+    assert found.where("prev is null").count() == 2
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from chatdesk.jobs.common import inputs
 from chatdesk.plans import refresh as R
+from chatdesk.plans import repair
 from chatdesk.plans.mart import mart_rows
-from chatdesk.plans.repair import repair_days
+from chatdesk.plans.repair import days_as_of, repair_days
 from chatdesk.sources.mart_store import read_mart, scan_mart
 from tests.helpers import spark_bag
 
@@ -50,6 +51,13 @@ def test_repaired_days_equal_marts_of_their_own_windows(spark, late_filings, tmp
     assert files(path) == after
 
 
+def test_a_repair_works_out_its_rows_once(spark, late_filings, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(repair, "days_as_of", lambda *args: calls.append(args) or days_as_of(*args))
+    assert repair_days(spark, late_filings, f"{tmp_path}/mart", FIRST, LAST, AS_OF)
+    assert len(calls) == 1
+
+
 def test_ranges_in_any_order_and_after_a_stop(spark, late_filings, tmp_path):
     t = late_filings
     repair_days(spark, t, f"{tmp_path}/whole", FIRST, LAST, AS_OF)
