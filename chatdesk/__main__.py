@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     back.add_argument("--first", required=True)
     back.add_argument("--last", required=True)
     back.add_argument("--progress", help="progress table (default: <table>_progress)")
-    back.add_argument("--chunk-days", type=int, default=31)
+    back.add_argument("--chunk-days", type=int, default=92)
     build = sub.add_parser("build", help="store the mart of one window")
     build.add_argument("--data", required=True)
     build.add_argument("--out", required=True)

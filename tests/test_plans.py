@@ -5,6 +5,7 @@ import pytest
 
 from chatdesk.jobs import audits, estimates, mart_jobs, model_jobs, reports, steps
 from chatdesk.jobs.common import inputs
+from chatdesk.plans import refresh
 from chatdesk.plans.backfill import backfill_rows
 from chatdesk.plans.mart import mart_rows
 
@@ -72,3 +73,10 @@ def test_backfill_shuffles_chats_once(spark, sf0001):
     t = inputs(spark, sf0001)
     plan = _plan(backfill_rows(t.chats, t.orders, t.tab_meta, t.bot_events, "20250502", "20250510"))
     assert "Exchange hashpartitioning(tab_id" in plan and "hashpartitioning(_tw" not in plan
+
+
+def test_a_backfill_of_a_season_reads_the_tags_once(spark, sf0001, tmp_path, monkeypatch):
+    made = []
+    monkeypatch.setattr(refresh, "backfill_rows", lambda *args: made.append(args[4:6]) or backfill_rows(*args))
+    refresh.backfill(spark, inputs(spark, sf0001), f"{tmp_path}/mart", "20250502", "20250710", f"{tmp_path}/done")
+    assert made == [("20250502", "20250710")]
