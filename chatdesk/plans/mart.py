@@ -89,10 +89,10 @@ def order_columns(order_rows: DataFrame, cfg: C.JobConfig = C.DEFAULT_JOB, *keep
 
 
 def intent_steps(
-    bot_events: DataFrame, start: str, end: str
+    bot_events: DataFrame, start: str, end: str, rows: int = 0
 ) -> DataFrame:
     """Kept bot intents of the window: `(tab_id, node, created_at)`."""
-    steps = previous_node(scan_days(bot_events, start, end))
+    steps = previous_node(scan_days(bot_events, start, end), rows=rows)
     return filter_intents(steps).select("tab_id", "node", "created_at")
 
 
@@ -151,6 +151,7 @@ def unconformed_rows(
 ) -> DataFrame:
     """Mart rows of [start, end] as the rules leave them: helper columns included, not sorted."""
     kept = chats_in_window(chats, start, end, cfg)
+    n_chats, n_steps = kept.count(), scan_days(bot_events, start, end).count()
     tags = tag_entries(tab_meta, cfg)
     keyed = kept.where(F.col("tab_id").isNotNull())
     # Only orders chatted about in the window matter; the tag snapshot and the
@@ -165,11 +166,12 @@ def unconformed_rows(
         "tab_id",
         [
             AsOf(tags, "added_on", "label", "resolved_at", "tags"),
-            AsOf(intent_steps(bot_events, start, end), "created_at", "node", "assigned_at", "node"),
+            AsOf(intent_steps(bot_events, start, end, n_steps), "created_at", "node", "assigned_at", "node"),
         ],
         keep_null_keys=False,
         slice_seconds=None,
         drop_copies=True,
+        rows=2 * n_chats + n_steps,  # a chatted order has about one tag
     )
     joined = looked_up.join(order_side(orders, start, end, cfg, chat_keys), "tab_id", "left")
     return derive_columns(joined.unionByName(unkeyed, allowMissingColumns=True), cfg, computed_at)

@@ -1,13 +1,17 @@
 """Shape of the physical plans: filters reach the scans, no Python UDFs, no
 pairs of rows, and the lookups share one exchange on the order id."""
 
+import re
+
 import pytest
 
 from chatdesk.jobs import audits, estimates, mart_jobs, model_jobs, reports, steps
 from chatdesk.jobs.common import inputs
+from chatdesk.operators import ordered
 from chatdesk.plans import refresh
 from chatdesk.plans.backfill import backfill_rows
 from chatdesk.plans.mart import mart_rows
+from tests.helpers import assert_same, spark_bag
 
 
 def _plan(df) -> str:
@@ -75,6 +79,17 @@ def test_backfill_shuffles_chats_once(spark, sf0001):
     assert "Exchange hashpartitioning(tab_id" in plan and "hashpartitioning(_tw" not in plan
 
 
+@pytest.mark.parametrize("job", [mart_jobs.daily_profile])
+def test_more_rows_are_dealt_over_more_tasks(spark, sf0001, job, monkeypatch):
+    """Both the steps of a user and the rows of an order, so that no task has more to sort as the tables grow."""
+    want = spark_bag(job(spark, sf0001))
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    dealt = job(spark, sf0001)
+    tasks = re.findall(r"hashpartitioning\((user_id|tab_id)#[^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(dealt))
+    assert {key for key, _ in tasks} == {"user_id", "tab_id"} and all(int(n) > 4 for _, n in tasks)
+    assert_same(want, spark_bag(dealt))
+
+
 def test_a_backfill_of_a_season_reads_the_tags_once(spark, sf0001, tmp_path, monkeypatch):
     made = []
     monkeypatch.setattr(refresh, "backfill_rows", lambda *args: made.append(args[4:6]) or backfill_rows(*args))
