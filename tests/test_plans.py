@@ -79,7 +79,7 @@ def test_backfill_shuffles_chats_once(spark, sf0001):
     assert "Exchange hashpartitioning(tab_id" in plan and "hashpartitioning(_tw" not in plan
 
 
-@pytest.mark.parametrize("job", [mart_jobs.daily_profile, estimates.approx_distinct_chats_daily])
+@pytest.mark.parametrize("job", [mart_jobs.daily_profile, estimates.approx_distinct_chats_daily, reports.value_bucket_contacts])
 def test_more_rows_are_dealt_over_more_tasks(spark, sf0001, job, monkeypatch):
     """Both the steps of a user and the rows of an order, so that no task has more to sort as the tables grow."""
     want = spark_bag(job(spark, sf0001))
